@@ -166,3 +166,60 @@ def hourly_daily_reconciliation(card: DataFrame) -> DataFrame:
         F.col("hourly_paid").cast(dec).alias("hourly_paid"),
         (F.col("hourly_paid") - F.col("daily_paid")).cast(dec).alias("difference"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Aggregate state for incremental gold.
+#
+# Gold can be kept up to date without rereading silver: per key it stores trip
+# and value counts and exact decimal sums, which add and subtract exactly.  A
+# changed trip contributes its old row with sign -1 and its new row with +1; the
+# rounded gold columns are derived from the state.  A key whose trip count drops
+# to zero stays as a zero row and is hidden by :func:`gold_from_state`.
+
+STATE_SUM_TYPE = "decimal(28,4)"
+
+
+def state_columns() -> list[str]:
+    cols = ["trips", "passengers__sum", "passengers__n"]
+    for _, name in MEASURES:
+        cols += [f"{name}__sum", f"{name}__n", f"{name}__bad"]
+    return cols
+
+
+def state_of(rows: DataFrame, keys: Sequence[tuple[str, Column]], sign: int = 1) -> DataFrame:
+    """Per key, the signed contribution of ``rows`` (card trips only) to the gold state."""
+    from strata.functions.amounts import exact_value, unusable
+
+    s = F.lit(sign).cast("bigint")
+    pc = F.col("passengerCount")
+    aggs = [
+        F.sum(s).alias("trips"),
+        F.sum(pc.cast("bigint") * s).alias("passengers__sum"),
+        F.sum(F.when(pc.isNotNull(), s).otherwise(0)).alias("passengers__n"),
+    ]
+    for source, name in MEASURES:
+        value = exact_value(source)
+        signed = value if sign > 0 else -value
+        aggs += [
+            F.sum(signed).cast(STATE_SUM_TYPE).alias(f"{name}__sum"),
+            F.sum(F.when(F.col(source).isNotNull(), s).otherwise(0)).alias(f"{name}__n"),
+            F.sum(F.when(unusable(source).isNotNull(), s).otherwise(0)).alias(f"{name}__bad"),
+        ]
+    return card_trips(rows).groupBy(*[expr.alias(name) for name, expr in keys]).agg(*aggs)
+
+
+def combine_states(states: DataFrame, key_names: Sequence[str]) -> DataFrame:
+    """Add state rows with the same key."""
+    aggs = [F.sum(c).cast(STATE_SUM_TYPE if c.endswith("__sum") and c != "passengers__sum" else "bigint").alias(c) for c in state_columns()]
+    return states.groupBy(*key_names).agg(*aggs)
+
+
+def gold_from_state(state: DataFrame, key_names: Sequence[str], total_type: str = "decimal(10,1)") -> DataFrame:
+    """Gold columns of the keys that still have trips."""
+    finals = [F.when(F.col("passengers__n") > 0, try_cast(F.col("passengers__sum"), "int")).alias("TotalPassengers")]
+    for _, name in MEASURES:
+        ok = (F.col(f"{name}__n") > 0) & (F.col(f"{name}__bad") == 0)
+        total = F.round(F.coalesce(F.col(f"{name}__sum"), F.lit(0).cast(STATE_SUM_TYPE)), 1)
+        finals.append(F.when(ok, try_cast(total, total_type)).alias(name))
+    return state.where(F.col("trips") > 0).select(*key_names, *finals)

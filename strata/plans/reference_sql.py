@@ -75,17 +75,21 @@ def _totals(out_type: str) -> str:
 TOTALS_10 = _totals("DECIMAL(10,1)")
 TOTALS_18 = _totals("DECIMAL(18,1)")
 
-DAILY_CARD_TOTALS = f"""
-SELECT vendorID AS VendorID, CAST(tpepPickupDateTime AS DATE) AS PickupDate,
+def card_totals_sql(silver_with_id: str, bucket: str, name: str) -> str:
+    """Gold totals of card trips per vendor and time bucket over a silver-with-id query."""
+    return f"""
+SELECT vendorID AS VendorID, {bucket} AS {name},
   {TOTALS_10}
-FROM ({CARD_TRIP_ROWS}) GROUP BY 1, 2
+FROM ({silver_with_id}) WHERE paymentType = 'Credit' GROUP BY 1, 2
 """
 
-HOURLY_CARD_TOTALS = f"""
-SELECT vendorID AS VendorID, date_trunc('hour', tpepPickupDateTime) AS PickupHour,
-  {TOTALS_10}
-FROM ({CARD_TRIP_ROWS}) GROUP BY 1, 2
-"""
+
+DAY = "CAST(tpepPickupDateTime AS DATE)"
+HOUR = "date_trunc('hour', tpepPickupDateTime)"
+
+DAILY_CARD_TOTALS = card_totals_sql(SILVER_WITH_ID_ROWS, DAY, "PickupDate")
+
+HOURLY_CARD_TOTALS = card_totals_sql(SILVER_WITH_ID_ROWS, HOUR, "PickupHour")
 
 VENDOR_CARD_TOTALS = f"""
 SELECT vendorID AS VendorID,
@@ -367,3 +371,34 @@ FROM ({rows})
         r"'^\s*(\d{{1,2}}/\d{{1,2}}/\d{{4}} \d{{1,2}}:\d{{2}}:\d{{2}} [AaPp][Mm])\s*$', 1)), '%m/%d/%Y %I:%M:%S %p'))"
     )
 )
+
+
+def _winning_versions(deliveries: str) -> str:
+    """Per trip id, the last version: extract rows first, then deliveries ordered by
+    landedAt, fileName and the 22 texts, NULL first."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["src", "landedAt", "fileName"] + _LANDING_COLUMNS.split(", "))
+    return f"""
+SELECT * FROM (
+  SELECT 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS landedAt, CAST(NULL AS VARCHAR) AS fileName, {_LANDING_COLUMNS}
+  FROM trip_records
+  UNION ALL
+  SELECT 1, landedAt, fileName, {_LANDING_COLUMNS} FROM ({deliveries}))
+QUALIFY row_number() OVER (PARTITION BY _c0 ORDER BY {order}) = 1
+"""
+
+
+UPSERTED_SILVER_WITH_ID_ROWS = silver_select(source=f"({_winning_versions('SELECT * FROM trip_deliveries')})")
+
+_DELIVERED_BY_CUTOFF = "SELECT * FROM trip_deliveries WHERE landedAt <= TIMESTAMPTZ '2024-02-15 00:00:00+00'"
+
+SILVER_AS_OF_ROWS = silver_select(source=f"({_winning_versions(_DELIVERED_BY_CUTOFF)})")
+
+DAILY_TOTALS_AFTER_UPSERT = card_totals_sql(UPSERTED_SILVER_WITH_ID_ROWS, DAY, "PickupDate")
+
+HOURLY_TOTALS_AFTER_UPSERT = card_totals_sql(UPSERTED_SILVER_WITH_ID_ROWS, HOUR, "PickupHour")
+
+BRONZE_WITH_DELIVERIES = f"""
+SELECT {_LANDING_COLUMNS}, CAST(NULL AS TIMESTAMPTZ) AS landedAt, CAST(NULL AS VARCHAR) AS fileName FROM trip_records
+UNION ALL
+SELECT {_LANDING_COLUMNS}, landedAt, fileName FROM trip_deliveries
+"""

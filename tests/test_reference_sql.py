@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import layers, registry, reports
+from strata.plans import deliveries, layers, registry, reports
 from strata.plans import reference_sql as sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
@@ -52,6 +52,13 @@ CASES = [
     (layers.declared_layers_run, sql.HOURLY_CARD_TOTALS),
     (layers.layer_row_counts_after_run, sql.LAYER_ROW_COUNTS),
     (layers.table_full_refresh, sql.SILVER_ROWS),
+    (reports.daily_card_totals, sql.DAILY_CARD_TOTALS),
+    (reports.hourly_card_totals, sql.HOURLY_CARD_TOTALS),
+    (deliveries.bronze_append_deliveries, sql.BRONZE_WITH_DELIVERIES),
+    (deliveries.silver_upsert_deliveries, sql.UPSERTED_SILVER_WITH_ID_ROWS),
+    (deliveries.gold_daily_after_upsert, sql.DAILY_TOTALS_AFTER_UPSERT),
+    (deliveries.gold_hourly_after_upsert, sql.HOURLY_TOTALS_AFTER_UPSERT),
+    (deliveries.silver_as_of, sql.SILVER_AS_OF_ROWS),
 ]
 
 
