@@ -36,10 +36,23 @@ def hash_split(key: Column | str, seed: int = 42, train: int = 70, validate: int
     return label_from_draw(hash_bucket(key, seed), train, validate)
 
 
-def seeded_random_split(seed: int = 42, train: float = 0.7, validate: float = 0.2) -> Column:
-    """Split label from a seeded uniform draw per row.
+DRAW = "__draw"
 
-    The draw depends on the partition a row sits in, so labels repeat only for the
+
+def seeded_random_split(draw: str = DRAW, train: float = 0.7, validate: float = 0.2) -> Column:
+    """Split label from a uniform draw stored in column ``draw`` (see :func:`with_draw`).
+
+    The draw must be a column, not an inline ``rand()``: each occurrence of
+    ``rand`` in a CASE would be its own generator, and short-circuiting would
+    put them out of step.
+    """
+    return label_from_draw(F.col(draw), train, validate)
+
+
+def with_draw(df, seed: int = 42, draw: str = DRAW):
+    """``df`` with a seeded uniform draw in [0, 1) per row.
+
+    The draw depends on the partition a row sits in, so it repeats only for the
     same data and partitioning.  Use :func:`hash_split` when a key exists.
     """
-    return label_from_draw(F.rand(seed), train, validate)
+    return df.withColumn(draw, F.rand(seed))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.splits import hash_split, seeded_random_split
+from strata.functions.splits import DRAW, hash_split, seeded_random_split, with_draw
 
 SPLIT = "Split"
 
@@ -33,4 +33,4 @@ def with_hash_split(features: DataFrame, key: str = "Id", seed: int = 42) -> Dat
 
 def with_random_split(features: DataFrame, seed: int = 42) -> DataFrame:
     """Features plus ``Split`` from a seeded uniform draw per row (70/20/10)."""
-    return features.withColumn(SPLIT, seeded_random_split(seed))
+    return with_draw(features, seed).withColumn(SPLIT, seeded_random_split()).drop(DRAW)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import deliveries, layers, registry, reports
+from strata.plans import deliveries, fare_models, layers, registry, reports
 from strata.plans import reference_sql as sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
@@ -59,6 +59,9 @@ CASES = [
     (deliveries.gold_daily_after_upsert, sql.DAILY_TOTALS_AFTER_UPSERT),
     (deliveries.gold_hourly_after_upsert, sql.HOURLY_TOTALS_AFTER_UPSERT),
     (deliveries.silver_as_of, sql.SILVER_AS_OF_ROWS),
+    (fare_models.feature_table_build, sql.FEATURE_ROWS),
+    (fare_models.trip_split_labels, sql.SPLIT_LABELLED_FEATURES),
+    (layers.managed_table_refresh, sql.FEATURE_ROWS),
 ]
 
 
