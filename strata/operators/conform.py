@@ -43,15 +43,16 @@ def silver_columns(
     ]
 
 
-def to_silver(bronze: DataFrame, with_id: bool = False, time_parser=parse_timestamp) -> DataFrame:
+def to_silver(bronze: DataFrame, with_id: bool = False, time_parser=parse_timestamp, keep=()) -> DataFrame:
     """Typed silver rows, optionally preceded by the landing row id as ``Id``.
 
-    ``Id`` is ``_c0`` unchanged; it is not checked for uniqueness.
+    ``Id`` is ``_c0`` unchanged; it is not checked for uniqueness.  ``keep``
+    columns of the input ride along at the end.
     """
     cols = silver_columns(time_parser)
     if with_id:
         cols = [F.col("_c0").alias("Id")] + cols
-    return bronze.select(*cols)
+    return bronze.select(*cols, *keep)
 
 
 def to_silver_us_times(bronze: DataFrame, with_id: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from strata.functions.splits import DRAW, hash_split, seeded_random_split, with_
 SPLIT = "Split"
 
 
-def feature_rows(silver_with_id: DataFrame) -> DataFrame:
+def feature_rows(silver_with_id: DataFrame, keep=()) -> DataFrame:
     """Id, the four model inputs and the label, one row per silver row.
 
     ``PickupHour`` is the hour of day 0-23 of the pick-up.  No row is filtered:
@@ -23,6 +23,7 @@ def feature_rows(silver_with_id: DataFrame) -> DataFrame:
         F.col("passengerCount").alias("PassengerCount"),
         F.hour("tpepPickupDateTime").alias("PickupHour"),
         F.col("totalAmount").alias("TotalAmount"),
+        *keep,
     )
 
 

@@ -402,3 +402,15 @@ SELECT {_LANDING_COLUMNS}, CAST(NULL AS TIMESTAMPTZ) AS landedAt, CAST(NULL AS V
 UNION ALL
 SELECT {_LANDING_COLUMNS}, landedAt, fileName FROM trip_deliveries
 """
+
+DELIVERY_ROWS = f"SELECT {_LANDING_COLUMNS}, landedAt, fileName FROM trip_deliveries"
+
+DISTINCT_DELIVERY_ROWS = f"SELECT DISTINCT {_LANDING_COLUMNS}, landedAt, fileName FROM trip_deliveries"
+
+_ON_TIME_DELIVERIES = f"""
+SELECT * FROM ({silver_select("landedAt", source=f"({DISTINCT_DELIVERY_ROWS})")})
+WHERE tpepPickupDateTime IS NOT NULL
+  AND epoch_us(landedAt) <= epoch_us(tpepPickupDateTime) + CAST(172800000000 AS BIGINT)
+"""
+
+STREAMED_HOURLY_TOTALS = card_totals_sql(_ON_TIME_DELIVERIES, HOUR, "PickupHour")
