@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.amounts import exact_value
 from strata.functions.parsing import is_finite
 from strata.operators.totals import pickup_date
 
@@ -61,8 +62,8 @@ def tip_rate_by_hour(card: DataFrame) -> DataFrame:
     counted = card.where(F.col("tpepPickupDateTime").isNotNull() & is_finite(tip) & is_finite(paid))
     grouped = counted.groupBy(F.hour("tpepPickupDateTime").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(tip.cast("decimal(18,4)")).alias("tips"),
-        F.sum(paid.cast("decimal(18,4)")).alias("paid"),
+        F.sum(exact_value(tip)).alias("tips"),
+        F.sum(exact_value(paid)).alias("paid"),
     )
     rate = F.when(F.col("paid") != 0, F.col("tips").cast("double") / F.col("paid").cast("double"))
     return grouped.select(F.col("hour").cast("int"), "trips", rate.alias("tip_rate"))

@@ -32,7 +32,7 @@ from strata.operators import totals
 from strata.operators.versions import DELIVERY, EXTRACT, VERSION, as_of, latest, silver_of, versioned
 from strata.plans.workspace import Workspace, open_workspace
 from strata.session import use_utc
-from strata.sources.files import read_table
+from strata.sources.files import read_table, spread_small
 from strata.sources.tables import quote_text
 
 BUCKET = "id_bucket"
@@ -233,7 +233,7 @@ class TripStore:
 
 def _tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
-    return read_table(spark, tables, "trip_records"), read_table(spark, tables, "trip_deliveries")
+    return spread_small(read_table(spark, tables, "trip_records")), spread_small(read_table(spark, tables, "trip_deliveries"))
 
 
 def bronze_append_deliveries(spark: SparkSession, tables: str) -> DataFrame:

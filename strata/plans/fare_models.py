@@ -18,7 +18,7 @@ from strata.operators.conform import to_silver
 from strata.operators.features import feature_rows, with_hash_split, with_random_split
 from strata.plans.workspace import Workspace, open_workspace
 from strata.session import use_utc
-from strata.sources.files import read_table
+from strata.sources.files import read_table, spread_small
 from strata.sources.tables import refresh_managed_table
 
 REGISTRY_SCHEMA = "version bigint, modelPath string, candidate string, r2 double, promoted boolean"
@@ -27,7 +27,7 @@ REGISTRY_SCHEMA = "version bigint, modelPath string, candidate string, r2 double
 def features(spark: SparkSession, tables: str) -> DataFrame:
     """Feature rows of every landing row (silver with row id, all payment types)."""
     use_utc(spark)
-    return feature_rows(to_silver(read_table(spark, tables, "trip_records"), with_id=True))
+    return feature_rows(to_silver(spread_small(read_table(spark, tables, "trip_records")), with_id=True))
 
 
 def split_features(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions import try_cast
 from strata.functions.amounts import finite_decimal_sum
 from strata.functions.parsing import parse_double
 from strata.operators import approx, quality, totals
@@ -16,13 +17,13 @@ from strata.operators.conform import card_trips as select_card_trips
 from strata.operators.conform import silver_columns, split_quarantine, to_silver, to_silver_us_times
 from strata.plans.workspace import open_workspace
 from strata.session import use_utc
-from strata.sources.files import read_table
+from strata.sources.files import read_table, spread_small
 from strata.sources.tables import refresh_managed_table
 
 
 def _landing(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables, "trip_records")
+    return spread_small(read_table(spark, tables, "trip_records"))
 
 
 def _silver(spark: SparkSession, tables: str, with_id: bool = False) -> DataFrame:
@@ -77,7 +78,7 @@ def zone_pair_trips(spark: SparkSession, tables: str) -> DataFrame:
     paid = parse_double("totalAmount")
     return raw.groupBy("puLocationId", "doLocationId").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.round(finite_decimal_sum(paid, "decimal(28,4)"), 1).cast("decimal(12,1)").alias("paid"),
+        try_cast(F.round(finite_decimal_sum(paid, "decimal(28,4)"), 1), "decimal(12,1)").alias("paid"),
     )
 
 
