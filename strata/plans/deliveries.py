@@ -142,11 +142,18 @@ class TripStore:
                 f"LOCATION {quote_text(self.ws.path(self.gold[grain]))}"
             )
 
-    def _write_silver(self, winners: DataFrame) -> None:
-        rows = silver_of(winners, keep=[VERSION]).withColumn(BUCKET, self.bucket_of())
+    def _write_silver(self, versions: DataFrame) -> None:
+        """Rewrite the buckets of ``versions`` with the winning version per id.
+
+        Rows are hash-partitioned by bucket once; since the bucket is a function
+        of the id, picking the winner per (bucket, id) needs no further shuffle,
+        and each bucket is written by one task.
+        """
+        by_bucket = versions.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
+        winners = by_bucket.groupBy(BUCKET, "Id").agg(F.max(VERSION).alias(VERSION))
+        rows = silver_of(winners, keep=[VERSION, BUCKET])
         cols = [f.name for f in trips.SILVER_WITH_ID_SCHEMA.fields] + [VERSION, BUCKET]
-        # one writer task per bucket, so each bucket is rewritten as one set of files
-        rows.select(*cols).repartition(BUCKET).write.insertInto(self.table(self.silver), overwrite=True)
+        rows.select(*cols).write.insertInto(self.table(self.silver), overwrite=True)
 
     def _write_gold_state(self, grain: str, state: DataFrame) -> None:
         part = GOLD_PARTITION[grain]
@@ -158,7 +165,7 @@ class TripStore:
     def load_extract(self, extract: DataFrame) -> None:
         """Initial load: the winning extract row per id, and gold state from it."""
         self.create()
-        self._write_silver(latest(versioned(extract, EXTRACT)))
+        self._write_silver(versioned(extract, EXTRACT))
         current = self.silver_rows()
         for grain in self.grains:
             self._write_gold_state(grain, totals.state_of(current, self._gold_key(grain)))
@@ -189,7 +196,7 @@ class TripStore:
             delta = totals.state_of(new_rows, keys, +1).unionByName(totals.state_of(old_rows, keys, -1))
             delta = totals.combine_states(delta, [name for name, _ in keys])
             delta.write.mode("errorifexists").parquet(self._log_path(batch_id, grain))
-        self._write_silver(latest(existing.select("Id", VERSION).unionByName(incoming)))
+        self._write_silver(existing.select("Id", VERSION).unionByName(incoming))
         for grain in self.grains:
             self._apply_gold_delta(grain, spark.read.parquet(self._log_path(batch_id, grain)))
 

@@ -21,9 +21,11 @@ from strata.sources.files import read_table, spread_small
 from strata.sources.tables import refresh_managed_table
 
 
-def _landing(spark: SparkSession, tables: str) -> DataFrame:
+def _landing(spark: SparkSession, tables: str, parsed: bool = True) -> DataFrame:
+    """Landing rows; spread over the cores first when rows are parsed before any shuffle."""
     use_utc(spark)
-    return spread_small(read_table(spark, tables, "trip_records"))
+    raw = read_table(spark, tables, "trip_records")
+    return spread_small(raw) if parsed else raw
 
 
 def _silver(spark: SparkSession, tables: str, with_id: bool = False) -> DataFrame:
@@ -37,7 +39,7 @@ def card_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 def payment_label_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Every landing row's raw payment code and its label."""
-    return quality.payment_labels(_landing(spark, tables))
+    return quality.payment_labels(_landing(spark, tables, parsed=False))
 
 
 def daily_totals_by_payment(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,7 +91,7 @@ def tip_rate_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_pickup_zones(spark: SparkSession, tables: str) -> DataFrame:
     """The ten busiest pick-up zones."""
-    return quality.top_zones(_landing(spark, tables))
+    return quality.top_zones(_landing(spark, tables, parsed=False))
 
 
 def hourly_daily_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,12 +131,12 @@ def cast_failure_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, tables: str) -> DataFrame:
     """NULLs, blanks, distinct values and longest text per landing column."""
-    return quality.column_null_profile(_landing(spark, tables))
+    return quality.column_null_profile(_landing(spark, tables, parsed=False))
 
 
 def duplicate_landing_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Landing ids that occur more than once, and whether the copies agree."""
-    return quality.duplicate_ids(_landing(spark, tables))
+    return quality.duplicate_ids(_landing(spark, tables, parsed=False))
 
 
 def deduplicated_silver(spark: SparkSession, tables: str) -> DataFrame:
@@ -144,7 +146,7 @@ def deduplicated_silver(spark: SparkSession, tables: str) -> DataFrame:
 
 def payment_code_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Distribution of raw payment codes with their labels."""
-    return quality.payment_code_profile(_landing(spark, tables))
+    return quality.payment_code_profile(_landing(spark, tables, parsed=False))
 
 
 def amount_consistency(spark: SparkSession, tables: str) -> DataFrame:
@@ -175,7 +177,7 @@ def delivery_file_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 def id_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Trip ids with more than one content across the extract and deliveries."""
-    return quality.id_conflicts(_landing(spark, tables), read_table(spark, tables, "trip_deliveries"))
+    return quality.id_conflicts(_landing(spark, tables, parsed=False), read_table(spark, tables, "trip_deliveries"))
 
 
 def daily_card_totals(spark: SparkSession, tables: str) -> DataFrame:
