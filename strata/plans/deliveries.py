@@ -32,7 +32,7 @@ from strata.operators import totals
 from strata.operators.versions import DELIVERY, EXTRACT, VERSION, as_of, latest, silver_of, versioned
 from strata.plans.workspace import Workspace, open_workspace
 from strata.session import use_utc
-from strata.sources.files import read_table, spread_small
+from strata.sources.files import read_table, spread_small, table_path
 from strata.sources.tables import quote_text
 
 BUCKET = "id_bucket"
@@ -254,9 +254,24 @@ def bronze_append_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     return bronze_rows(spark, table)
 
 
+# Aim for buckets of about this many bytes of landing text, so that a merge that
+# touches one bucket rewrites a bounded amount of silver.
+BUCKET_TARGET_BYTES = 256 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 8, 16384
+
+
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """Buckets for a silver store built from the files at ``path`` (sized by bytes on storage)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-size // BUCKET_TARGET_BYTES)))
+
+
 def _merged_store(spark: SparkSession, tables: str, name: str, grains: tuple[str, ...]) -> TripStore:
     extract, deliveries = _tables(spark, tables)
-    store = TripStore(spark, open_workspace(spark, name), grains=grains)
+    buckets = bucket_count(spark, table_path(tables, "trip_records"))
+    store = TripStore(spark, open_workspace(spark, name), buckets=buckets, grains=grains)
     store.load_extract(extract)
     store.merge(deliveries)
     return store

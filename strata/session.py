@@ -53,10 +53,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def run_suffix() -> str:
     """A short unique suffix for database names of isolated runs."""
     return uuid.uuid4().hex[:10]
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext`` checkpoints at the shared folder and return it."""
-    folder = f"{shared_dir(spark)}/strata-checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
