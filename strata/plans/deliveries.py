@@ -145,12 +145,12 @@ class TripStore:
     def _write_silver(self, versions: DataFrame) -> None:
         """Rewrite the buckets of ``versions`` with the winning version per id.
 
-        Rows are hash-partitioned by bucket once; since the bucket is a function
-        of the id, picking the winner per (bucket, id) needs no further shuffle,
-        and each bucket is written by one task.
+        The winner per (bucket, id) is a partial aggregate, so the versions of a
+        hot id collapse before the shuffle; the winners are then gathered per
+        bucket so that each bucket is written by one task.
         """
-        by_bucket = versions.withColumn(BUCKET, self.bucket_of()).repartition(BUCKET)
-        winners = by_bucket.groupBy(BUCKET, "Id").agg(F.max(VERSION).alias(VERSION))
+        tagged = versions.withColumn(BUCKET, self.bucket_of())
+        winners = tagged.groupBy(BUCKET, "Id").agg(F.max(VERSION).alias(VERSION)).repartition(BUCKET)
         rows = silver_of(winners, keep=[VERSION, BUCKET])
         cols = [f.name for f in trips.SILVER_WITH_ID_SCHEMA.fields] + [VERSION, BUCKET]
         rows.select(*cols).write.insertInto(self.table(self.silver), overwrite=True)
