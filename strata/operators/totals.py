@@ -215,11 +215,39 @@ def combine_states(states: DataFrame, key_names: Sequence[str]) -> DataFrame:
     return states.groupBy(*key_names).agg(*aggs)
 
 
-def gold_from_state(state: DataFrame, key_names: Sequence[str], total_type: str = "decimal(10,1)") -> DataFrame:
-    """Gold columns of the keys that still have trips."""
+def gold_from_state(
+    state: DataFrame, key_names: Sequence[str], total_type: str = "decimal(10,1)", with_trips: bool = False
+) -> DataFrame:
+    """Gold columns of the keys that still have trips (and their trip count if asked)."""
     finals = [F.when(F.col("passengers__n") > 0, try_cast(F.col("passengers__sum"), "int")).alias("TotalPassengers")]
     for _, name in MEASURES:
         ok = (F.col(f"{name}__n") > 0) & (F.col(f"{name}__bad") == 0)
         total = F.round(F.coalesce(F.col(f"{name}__sum"), F.lit(0).cast(STATE_SUM_TYPE)), 1)
         finals.append(F.when(ok, try_cast(total, total_type)).alias(name))
-    return state.where(F.col("trips") > 0).select(*key_names, *finals)
+    trips = [F.col("trips")] if with_trips else []
+    return state.where(F.col("trips") > 0).select(*key_names, *trips, *finals)
+
+
+def rolling_card_totals(silver: DataFrame, days: int = 7, total_type: str = "decimal(18,1)") -> DataFrame:
+    """Card totals per vendor over the ``days`` calendar days ending at each day with card trips.
+
+    The per-day exact state is aggregated first (one small row per vendor and
+    day, so a busy vendor costs no more than a quiet one); a range window over
+    the day number then adds the states of the trailing days and the totals are
+    rounded once.  Trips without a readable pick-up day are left out.
+    """
+    from pyspark.sql import Window
+
+    keys = [("VendorID", F.col("vendorID")), ("PickupDate", pickup_date())]
+    daily = state_of(silver, keys).where(F.col("PickupDate").isNotNull())
+    day_number = F.datediff(F.col("PickupDate"), F.lit("1970-01-01").cast("date"))
+    trailing = Window.partitionBy("VendorID").orderBy(day_number).rangeBetween(-(days - 1), 0)
+    summed = daily.select(
+        "VendorID",
+        "PickupDate",
+        *[
+            F.sum(c).over(trailing).cast(STATE_SUM_TYPE if c.endswith("__sum") and c != "passengers__sum" else "bigint").alias(c)
+            for c in state_columns()
+        ],
+    )
+    return gold_from_state(summed, ["VendorID", "PickupDate"], total_type, with_trips=True)

@@ -414,3 +414,39 @@ WHERE tpepPickupDateTime IS NOT NULL
 """
 
 STREAMED_HOURLY_TOTALS = card_totals_sql(_ON_TIME_DELIVERIES, HOUR, "PickupHour")
+
+
+def _state_sums(col: str, name: str) -> str:
+    return (
+        f"SUM(TRY_CAST({col} AS DECIMAL(18,4))) AS {name}__sum, COUNT({col}) AS {name}__n, "
+        f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND TRY_CAST({col} AS DECIMAL(18,4)) IS NULL) AS {name}__bad"
+    )
+
+
+def _rolled(name: str) -> str:
+    w = "OVER (PARTITION BY VendorID ORDER BY d RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
+    return (
+        f"CASE WHEN SUM({name}__n) {w} > 0 AND SUM({name}__bad) {w} = 0 "
+        f"THEN TRY_CAST(ROUND(COALESCE(SUM({name}__sum) {w}, 0), 1) AS DECIMAL(18,1)) END AS {name}"
+    )
+
+
+ROLLING_VENDOR_TOTALS = f"""
+WITH daily AS (
+  SELECT vendorID AS VendorID, CAST(tpepPickupDateTime AS DATE) AS PickupDate,
+    date_diff('day', DATE '1970-01-01', CAST(tpepPickupDateTime AS DATE)) AS d,
+    COUNT(*) AS trips, SUM(passengerCount) AS p_sum, COUNT(passengerCount) AS p_n,
+    {_state_sums("tripDistance", "TotalTripDistance")},
+    {_state_sums("tipAmount", "TotalTipAmount")},
+    {_state_sums("totalAmount", "TotalPaidAmount")}
+  FROM ({CARD_TRIP_ROWS}) WHERE tpepPickupDateTime IS NOT NULL GROUP BY 1, 2, 3)
+SELECT VendorID, PickupDate,
+  CAST(SUM(trips) OVER (PARTITION BY VendorID ORDER BY d RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS trips,
+  CASE WHEN SUM(p_n) OVER (PARTITION BY VendorID ORDER BY d RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) > 0
+       THEN TRY_CAST(SUM(p_sum) OVER (PARTITION BY VendorID ORDER BY d RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+                     AS INTEGER) END AS TotalPassengers,
+  {_rolled("TotalTripDistance")},
+  {_rolled("TotalTipAmount")},
+  {_rolled("TotalPaidAmount")}
+FROM daily
+"""

@@ -188,3 +188,8 @@ def daily_card_totals(spark: SparkSession, tables: str) -> DataFrame:
 def hourly_card_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Card trips per vendor and pick-up hour straight from the landing rows."""
     return totals.hourly_totals(_silver(spark, tables))
+
+
+def rolling_vendor_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Card totals per vendor over the 7 days ending at each day with card trips."""
+    return totals.rolling_card_totals(_silver(spark, tables))

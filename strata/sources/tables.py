@@ -28,8 +28,12 @@ def ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_database(spark: SparkSession, database: str, comment: str, location: str | None = None) -> None:
-    """CREATE DATABASE IF NOT EXISTS with a comment and an optional location."""
+def create_database(
+    spark: SparkSession, database: str, comment: str, location: str | None = None, catalog: str | None = None
+) -> None:
+    """CREATE DATABASE IF NOT EXISTS with a comment and an optional location, in ``catalog`` if given."""
+    if catalog:
+        spark.catalog.setCurrentCatalog(catalog)
     sql = f"CREATE DATABASE IF NOT EXISTS `{database}` COMMENT {quote_text(comment)}"
     if location:
         sql += f" LOCATION {quote_text(location)}"

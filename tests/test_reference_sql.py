@@ -62,6 +62,7 @@ CASES = [
     (fare_models.feature_table_build, sql.FEATURE_ROWS),
     (fare_models.trip_split_labels, sql.SPLIT_LABELLED_FEATURES),
     (layers.managed_table_refresh, sql.FEATURE_ROWS),
+    (reports.rolling_vendor_totals, sql.ROLLING_VENDOR_TOTALS),
 ]
 
 
