@@ -115,7 +115,7 @@ def refresh_path_table(
     """
     path = new_version_path(root)
     df.write.format(fmt).mode("errorifexists").save(path)
-    new_schema = spark.read.format(fmt).load(path).schema
+    new_schema = df.schema
     if not table_exists(spark, name):
         create_path_table(spark, name, new_schema, root, comment, properties, fmt, location=path)
         return path
