@@ -36,6 +36,7 @@ from strata.sources.files import read_table, spread_small, table_path
 from strata.sources.tables import quote_text
 
 BUCKET = "id_bucket"
+APPLIED = "applied_batch"
 GOLD_KEYS = {"day": "PickupDate", "hour": "PickupHour"}
 # Gold state is partitioned by pick-up day for both grains: hour partitions would
 # make many tiny files, while a day holds at most 24 hours of vendor rows.
@@ -46,6 +47,19 @@ def _partition_value(grain: str):
     return F.col("PickupDate") if grain == "day" else F.to_date(F.col("PickupHour"))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _in_days(col, days: list):
+    """``col`` is one of ``days`` (a NULL day matches a NULL value)."""
+    known = [d for d in days if d is not None]
+    cond = col.isin(known) if known else F.lit(False)
+    return cond | col.isNull() if None in days else cond
+
+
 def _dynamic_overwrite(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
@@ -137,7 +151,7 @@ class TripStore:
             hour = "PickupHour timestamp, " if grain == "hour" else ""
             part = GOLD_PARTITION[grain]
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table(self.gold[grain])} (VendorID string, {hour}{state}, {part} date) "
+                f"CREATE TABLE IF NOT EXISTS {self.table(self.gold[grain])} (VendorID string, {hour}{state}, {APPLIED} string, {part} date) "
                 f"USING parquet PARTITIONED BY ({part}) COMMENT {quote_text(trips.TABLE_COMMENTS['gold'])} "
                 f"LOCATION {quote_text(self.ws.path(self.gold[grain]))}"
             )
@@ -155,11 +169,12 @@ class TripStore:
         cols = [f.name for f in trips.SILVER_WITH_ID_SCHEMA.fields] + [VERSION, BUCKET]
         rows.select(*cols).write.insertInto(self.table(self.silver), overwrite=True)
 
-    def _write_gold_state(self, grain: str, state: DataFrame) -> None:
+    def _write_gold_state(self, grain: str, state: DataFrame, batch_id: str = "initial") -> None:
         part = GOLD_PARTITION[grain]
         hour = ["PickupHour"] if grain == "hour" else []
         rows = state.withColumn(part, _partition_value(grain)) if grain == "hour" else state
-        rows = rows.select("VendorID", *hour, *totals.state_columns(), part).repartition(part)
+        rows = rows.withColumn(APPLIED, F.lit(batch_id))
+        rows = rows.select("VendorID", *hour, *totals.state_columns(), APPLIED, part).repartition(part)
         rows.write.insertInto(self.table(self.gold[grain]), overwrite=True)
 
     def load_extract(self, extract: DataFrame) -> None:
@@ -173,7 +188,12 @@ class TripStore:
     # -- merging ----------------------------------------------------------
 
     def merge(self, deliveries: DataFrame, batch_id: str | None = None) -> None:
-        """Merge delivery rows: update matched ids, insert new ids, keep gold in step."""
+        """Merge delivery rows: update matched ids, insert new ids, keep gold in step.
+
+        ``batch_id`` names the batch in this store (a fresh one by default).
+        Calling again with the same id and rows, for example after a failure,
+        changes nothing that the first call already did.
+        """
         spark = self.spark
         _dynamic_overwrite(spark)
         batch_id = batch_id or uuid.uuid4().hex
@@ -191,36 +211,44 @@ class TripStore:
         new_rows = silver_of(changed.select("Id", VERSION))
         old_rows = old.join(changed.select("Id"), "Id", "left_semi")
         # Record the gold deltas before silver changes, since they need the old rows.
+        # A replay of the same batch id finds its complete log and keeps it.
         for grain in self.grains:
+            if _exists(spark, f"{self._log_path(batch_id, grain)}/_SUCCESS"):
+                continue
             keys = self._gold_key(grain)
             delta = totals.state_of(new_rows, keys, +1).unionByName(totals.state_of(old_rows, keys, -1))
             delta = totals.combine_states(delta, [name for name, _ in keys])
-            delta.write.mode("errorifexists").parquet(self._log_path(batch_id, grain))
+            delta.write.mode("overwrite").parquet(self._log_path(batch_id, grain))
         self._write_silver(existing.select("Id", VERSION).unionByName(incoming))
         for grain in self.grains:
-            self._apply_gold_delta(grain, spark.read.parquet(self._log_path(batch_id, grain)))
+            self._apply_gold_delta(grain, spark.read.parquet(self._log_path(batch_id, grain)), batch_id)
 
     def _log_path(self, batch_id: str, grain: str) -> str:
         return self.ws.path(f"_merge_log/{batch_id}/{grain}")
 
-    def _apply_gold_delta(self, grain: str, delta: DataFrame) -> None:
+    def _apply_gold_delta(self, grain: str, delta: DataFrame, batch_id: str) -> None:
+        """Add a batch's delta to the touched days; days already stamped with the batch are skipped.
+
+        Every rewritten day carries the batch id, so replaying a batch after a
+        failure part-way through the rewrite applies its delta exactly once per day.
+        """
         key, part = GOLD_KEYS[grain], GOLD_PARTITION[grain]
+        gold = self.spark.table(self.table(self.gold[grain]))
         # one value per touched pick-up day of the batch
+        done = {r[0] for r in gold.where(F.col(APPLIED) == F.lit(batch_id)).select(part).distinct().collect()}
         days = [r[0] for r in delta.select(_partition_value(grain).alias("d")).distinct().collect()]
+        days = [d for d in days if d not in done]
         if not days:
             return
-        non_null = [d for d in days if d is not None]
-        cond = F.col(part).isin(non_null) if non_null else F.lit(False)
-        if len(non_null) < len(days):
-            cond = cond | F.col(part).isNull()
-        current = self.spark.table(self.table(self.gold[grain])).where(cond)
+        delta = delta.where(_in_days(_partition_value(grain), days))
+        current = gold.where(_in_days(F.col(part), days))
         merged = totals.combine_states(
             current.select("VendorID", key, *totals.state_columns()).unionByName(
                 delta.select("VendorID", key, *totals.state_columns())
             ),
             ["VendorID", key],
         )
-        self._write_gold_state(grain, merged)
+        self._write_gold_state(grain, merged, batch_id)
 
     # -- reading ----------------------------------------------------------
 

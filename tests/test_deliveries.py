@@ -64,3 +64,13 @@ def test_appending_loaded_files_again_adds_nothing(spark):
     count = bronze_rows(spark, table).count()
     append_files(spark, table, deliveries)
     assert bronze_rows(spark, table).count() == count == extract.count() + deliveries.count()
+
+
+def test_replaying_a_batch_id_changes_nothing(spark):
+    extract, deliveries = _inputs(spark)
+    store = TripStore(spark, open_workspace(spark, "merge_replay"), buckets=8)
+    store.load_extract(extract)
+    store.merge(deliveries, batch_id="delivery-batch-1")
+    once = _snapshot(store)
+    store.merge(deliveries, batch_id="delivery-batch-1")
+    assert _snapshot(store) == once
