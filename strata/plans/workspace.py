@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from strata.session import run_dir, run_suffix, use_utc
+from strata.session import run_dir, run_suffix, shared_dir, use_utc
 from strata.sources.tables import create_database
 
 
@@ -25,14 +25,20 @@ class Workspace:
         return f"{self.root}/{name}"
 
 
-def open_workspace(spark: SparkSession, name: str, comment: str | None = None) -> Workspace:
-    """Create a fresh database named after ``name`` with its files under the shared folder.
+def open_workspace(spark: SparkSession, name: str, comment: str | None = None, env: str | None = None) -> Workspace:
+    """The database and storage root of a run, with its files under the shared folder.
 
-    Each run gets its own database, like a suffixed test database, so runs never
-    collide and a rerun inside the same workspace replaces its own tables.
+    Without ``env`` each run gets its own database, like a suffixed test
+    database, so runs never collide.  With ``env`` the database is
+    ``trips_<env>`` and its root is fixed, so every run of that environment
+    refreshes the same tables.
     """
     use_utc(spark)
-    root = run_dir(spark, name)
-    database = re.sub(r"\W", "_", f"strata_{name}_{run_suffix()}")
+    if env:
+        database = re.sub(r"\W", "_", f"trips_{env}")
+        root = f"{shared_dir(spark)}/strata-env/{database}"
+    else:
+        root = run_dir(spark, name)
+        database = re.sub(r"\W", "_", f"strata_{name}_{run_suffix()}")
     create_database(spark, database, comment or f"strata run of {name}", f"{root}/{database}.db")
     return Workspace(database, root)
