@@ -131,12 +131,13 @@ def test_search_stops_at_budget(spark, labelled):
     assert len(runs) == 1
 
 
-def test_cross_validation_chooses_the_best_mean(labelled):
-    rows, model = cross_validate(labelled, grid={"maxDepth": [3, 6]})
+def test_cross_validation_chooses_the_best_mean_and_the_refit_holds_up(labelled):
+    rows, model = cross_validate(labelled)
     assert sum(chosen for *_, chosen in rows) == 1
     best = max(rows, key=lambda r: r[2])
     assert best[3]
-    assert model is not None
+    test = labelled.where(F.col("Split") == TEST).where(PLAUSIBLE)
+    assert r2_by(score(model, test), ["Split"]).first().r2 >= 0.4
 
 
 def test_promotion_rules():
