@@ -24,6 +24,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,17 +209,23 @@ class TripStore:
         changed = winners.join(old.select("Id", F.col(VERSION).alias("old_version")), "Id", "left").where(
             ~F.col("old_version").eqNullSafe(F.col(VERSION))
         )
-        new_rows = silver_of(changed.select("Id", VERSION))
-        old_rows = old.join(changed.select("Id"), "Id", "left_semi")
         # Record the gold deltas before silver changes, since they need the old rows.
         # A replay of the same batch id finds its complete log and keeps it.
-        for grain in self.grains:
-            if _exists(spark, f"{self._log_path(batch_id, grain)}/_SUCCESS"):
-                continue
-            keys = self._gold_key(grain)
-            delta = totals.state_of(new_rows, keys, +1).unionByName(totals.state_of(old_rows, keys, -1))
-            delta = totals.combine_states(delta, [name for name, _ in keys])
-            delta.write.mode("overwrite").parquet(self._log_path(batch_id, grain))
+        pending = [g for g in self.grains if not _exists(spark, f"{self._log_path(batch_id, g)}/_SUCCESS")]
+        if pending:
+            # only changed trips: reused by every grain, so computed once
+            changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
+            new_rows = silver_of(changed.select("Id", VERSION))
+            old_rows = old.join(changed.select("Id"), "Id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                for grain in pending:
+                    keys = self._gold_key(grain)
+                    delta = totals.state_of(new_rows, keys, +1).unionByName(totals.state_of(old_rows, keys, -1))
+                    delta = totals.combine_states(delta, [name for name, _ in keys])
+                    delta.write.mode("overwrite").parquet(self._log_path(batch_id, grain))
+            finally:
+                changed.unpersist()
+                old_rows.unpersist()
         self._write_silver(existing.select("Id", VERSION).unionByName(incoming))
         for grain in self.grains:
             self._apply_gold_delta(grain, spark.read.parquet(self._log_path(batch_id, grain)), batch_id)
