@@ -57,3 +57,33 @@ def test_silver_is_a_narrow_projection(spark):
     assert "Exchange" not in plan
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "puLocationId" not in read_schema and "fareAmount" not in read_schema
+
+
+def _partial_below_every_hash_exchange(plan: str) -> bool:
+    """Each hash exchange sits directly on a partial aggregation (map-side combine)."""
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = next((lines[j] for j in range(i + 1, len(lines)) if lines[j].strip()), "")
+            if "HashAggregate" not in below or "partial_" not in below:
+                return False
+    return True
+
+
+def test_hot_zone_totals_and_id_conflicts_combine_before_shuffling(spark):
+    from strata.plans import reports
+
+    folder = tables_dir("odd")
+    for df in [reports.pickup_zone_daily_totals(spark, folder), reports.id_conflicts(spark, folder), reports.column_null_profile(spark, folder)]:
+        plan = plan_text(df)
+        assert "Exchange hashpartitioning" in plan
+        assert _partial_below_every_hash_exchange(plan)
+
+
+def test_spread_small_leaves_large_scans_alone(spark):
+    from strata.sources.files import spread_small
+
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    assert spread_small(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread_small(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
