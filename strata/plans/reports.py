@@ -155,11 +155,23 @@ def amount_consistency(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trip_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Loadable rows to silver, unparsable rows to a quarantine table with a reason."""
+    """Loadable rows to silver, unparsable rows to a quarantine table with a reason.
+
+    A load report table records how many rows went each way; together they are
+    all landing rows.
+    """
     ws = open_workspace(spark, "trip_quarantine")
     good, bad = split_quarantine(_landing(spark, tables))
     refresh_managed_table(good, ws.table("trips_silver"))
     refresh_managed_table(bad, ws.table("trips_quarantine"))
+    report = spark.table(ws.table("trips_silver")).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("loaded").alias("outcome"), "rows"
+    ).unionByName(
+        spark.table(ws.table("trips_quarantine")).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("quarantined").alias("outcome"), "rows"
+        )
+    )
+    refresh_managed_table(report, ws.table("trips_load_report"))
     return spark.table(ws.table("trips_quarantine"))
 
 

@@ -72,3 +72,13 @@ def test_query_matches_reference_sql(spark, scale, query, reference):
     folder = tables_dir(scale)
     expected = duck(folder).execute(reference).fetchall()
     assert_same_rows(query(spark, folder), expected)
+
+
+def test_quarantine_and_loaded_rows_add_up_to_landing_rows(spark):
+    folder = tables_dir("odd")
+    before = {db.name for db in spark.catalog.listDatabases()}
+    reports.trip_quarantine(spark, folder)
+    (database,) = {db.name for db in spark.catalog.listDatabases()} - before
+    counts = dict(spark.table(f"`{database}`.trips_load_report").collect())
+    landing = spark.read.parquet(f"{folder}/trip_records.parquet").count()
+    assert counts["loaded"] + counts["quarantined"] == landing
