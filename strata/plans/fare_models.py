@@ -103,10 +103,11 @@ def boosted_fare_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_search(spark: SparkSession, tables: str) -> DataFrame:
-    """Every candidate of the default grid with its validate and test R²."""
+    """Every candidate of the default grid with its validate and test R², recorded in a runs table."""
     ws = open_workspace(spark, "model_search")
     runs = search(split_features(spark, tables), ws.path("models"))
-    return runs_frame(spark, runs).drop("modelPath")
+    refresh_managed_table(runs_frame(spark, runs), ws.table("search_runs"))
+    return spark.table(ws.table("search_runs")).drop("modelPath")
 
 
 def budgeted_model_search(spark: SparkSession, tables: str, budget_seconds: float = 15 * 60) -> DataFrame:
