@@ -157,15 +157,20 @@ class TripStore:
                 f"LOCATION {quote_text(self.ws.path(self.gold[grain]))}"
             )
 
-    def _write_silver(self, versions: DataFrame) -> None:
-        """Rewrite the buckets of ``versions`` with the winning version per id.
-
-        The winner per (bucket, id) is a partial aggregate, so the versions of a
-        hot id collapse before the shuffle; the winners are then gathered per
-        bucket so that each bucket is written by one task.
+    def _write_silver(self, versions: DataFrame, few_per_id: bool = False) -> None:
+        """Rewrite the buckets of ``versions`` with the winning version per id; each bucket by one task.
+
+        Raw versions (which may hold many copies of an id) are first reduced per
+        (bucket, id) with map-side partial aggregation, then gathered per bucket.
+        When each side holds at most one row per id (``few_per_id``: stored silver
+        and an already reduced batch), the rows are gathered per bucket first and
+        the winner is picked inside that partitioning, so they shuffle once.
         """
         tagged = versions.withColumn(BUCKET, self.bucket_of())
-        winners = tagged.groupBy(BUCKET, "Id").agg(F.max(VERSION).alias(VERSION)).repartition(BUCKET)
+        if few_per_id:
+            winners = tagged.repartition(BUCKET).groupBy(BUCKET, "Id").agg(F.max(VERSION).alias(VERSION))
+        else:
+            winners = tagged.groupBy(BUCKET, "Id").agg(F.max(VERSION).alias(VERSION)).repartition(BUCKET)
         rows = silver_of(winners, keep=[VERSION, BUCKET])
         cols = [f.name for f in trips.SILVER_WITH_ID_SCHEMA.fields] + [VERSION, BUCKET]
         rows.select(*cols).write.insertInto(self.table(self.silver), overwrite=True)
@@ -226,7 +231,8 @@ class TripStore:
             finally:
                 changed.unpersist()
                 old_rows.unpersist()
-        self._write_silver(existing.select("Id", VERSION).unionByName(incoming))
+        # stored silver and the reduced batch hold at most one row per id each
+        self._write_silver(existing.select("Id", VERSION).unionByName(incoming), few_per_id=True)
         for grain in self.grains:
             self._apply_gold_delta(grain, spark.read.parquet(self._log_path(batch_id, grain)), batch_id)
 
