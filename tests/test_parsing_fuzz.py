@@ -91,3 +91,35 @@ def test_time_rule_matches_python(spark):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     for r in df.select("v", parse_timestamp("v").alias("t")).collect():
         assert r.t == iso_time(r.v), (r.v, r.t)
+
+
+def us_time(text):
+    """``M/d/yyyy h:mm:ss a`` (AM or PM in any case) with outer white space; impossible dates None."""
+    import datetime as dt
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"\s*(\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm])\s*", text)
+    if not m:
+        return None
+    try:
+        return dt.datetime.strptime(m.group(1).upper(), "%m/%d/%Y %I:%M:%S %p")
+    except ValueError:
+        return None
+
+
+def test_us_time_rule_matches_python(spark):
+    from strata.functions.parsing import parse_us_timestamp
+
+    rng = random.Random(9)
+    texts = []
+    for _ in range(2000):
+        mo, d, h = rng.randint(0, 13), rng.randint(0, 32), rng.randint(0, 13)
+        mi, s = rng.randint(0, 59), rng.randint(0, 59)
+        month = f"{mo:02d}" if rng.random() < 0.5 else str(mo)
+        day = f"{d:02d}" if rng.random() < 0.5 else str(d)
+        hour = f"{h:02d}" if rng.random() < 0.5 else str(h)
+        texts.append(f"{month}/{day}/{rng.choice([2024, 2088])} {hour}:{mi:02d}:{s:02d} {rng.choice(['AM', 'PM', 'am', 'pm', 'Pm'])}")
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    for r in df.select("v", parse_us_timestamp("v").alias("t")).collect():
+        assert r.t == us_time(r.v), (r.v, r.t)
