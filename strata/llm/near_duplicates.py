@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.sizes import broadcast_if_small
 from strata.sources.files import read_table
 
 BITS = 64
@@ -138,4 +139,4 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document with the least id of every near-duplicate group, unchanged."""
     spare = near_duplicate_groups(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(spare), "doc_id", "left_anti")

@@ -126,8 +126,8 @@ def fold(id_col: str = "doc_id") -> Column:
 
 def model_from_tables(spark: SparkSession, docs: DataFrame, tables: str) -> ToxicityModel | None:
     """The model learned from the labelled rows of ``docs`` outside the held-out fold."""
-    labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").filter(fold() != 0).join(labels, "doc_id"))
+    labels = read_table(spark, tables, "labels").select("doc_id", "toxic").filter(fold() != 0)
+    return fit_toxicity(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -140,4 +140,4 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that the model does not call toxic, unchanged."""
     rejected = score_toxicity(docs, model_from_tables(spark, docs, tables)).filter("score >= 0.5").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti")
