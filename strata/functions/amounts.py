@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from strata.functions import as_column, try_cast
 
-# Decimal used for per-row values: 14 integer digits and 4 places keep every
-# landing amount (at most 2 places) exact and stay in Spark's long-backed form.
-EXACT_TYPE = "decimal(18,4)"
+# Decimal of a single value: 18 integer digits and 10 places, so that a value is not
+# rounded before its total is.  Spark sums it as decimal(38,10), room for 10^10 rows.
+EXACT_TYPE = "decimal(28,10)"
+EXACT_SUM_TYPE = "decimal(38,10)"
 
 
 def exact_value(col: Column | str) -> Column:
@@ -51,5 +52,10 @@ def int_total(col: Column | str) -> Column:
 
 
 def finite_decimal_sum(col: Column | str, out_type: str) -> Column:
-    """Exact decimal sum of the finite values only (NaN and NULL skipped)."""
-    return try_cast(F.sum(exact_value(col)), out_type)
+    """Exact decimal sum of the finite values only (NaN and infinite ones skipped).
+
+    NULL if a finite value is too large to be held exactly.
+    """
+    c = as_column(col)
+    too_large = F.count(F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), unusable(c)))
+    return F.when(too_large == 0, try_cast(F.sum(exact_value(c)), out_type))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import try_cast
-from strata.functions.amounts import exact_sum_parts, exact_total, int_total
+from strata.functions.amounts import EXACT_SUM_TYPE, exact_sum_parts, exact_total, exact_value, finite_decimal_sum, int_total, unusable
 from strata.operators.conform import card_trips
 
 PICKUP = "tpepPickupDateTime"
@@ -144,7 +144,7 @@ def hourly_daily_reconciliation(card: DataFrame) -> DataFrame:
 
     The difference is always zero because the sums are exact decimals.
     """
-    paid = F.sum(F.when(~F.isnan("totalAmount"), try_cast("totalAmount", "decimal(18,4)")))
+    paid = finite_decimal_sum("totalAmount", EXACT_SUM_TYPE)
     hourly = card.groupBy(
         F.col("vendorID").alias("VendorID"), pickup_date().alias("PickupDate"), pickup_hour().alias("PickupHour")
     ).agg(paid.alias("paid"))
@@ -177,7 +177,7 @@ def hourly_daily_reconciliation(card: DataFrame) -> DataFrame:
 # rounded gold columns are derived from the state.  A key whose trip count drops
 # to zero stays as a zero row and is hidden by :func:`gold_from_state`.
 
-STATE_SUM_TYPE = "decimal(28,4)"
+STATE_SUM_TYPE = EXACT_SUM_TYPE
 
 
 def state_columns() -> list[str]:
@@ -189,8 +189,6 @@ def state_columns() -> list[str]:
 
 def state_of(rows: DataFrame, keys: Sequence[tuple[str, Column]], sign: int = 1) -> DataFrame:
     """Per key, the signed contribution of ``rows`` (card trips only) to the gold state."""
-    from strata.functions.amounts import exact_value, unusable
-
     s = F.lit(sign).cast("bigint")
     pc = F.col("passengerCount")
     aggs = [

@@ -22,6 +22,8 @@ is never rescanned.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -33,7 +35,7 @@ from strata.operators import totals
 from strata.operators.versions import DELIVERY, EXTRACT, VERSION, as_of, latest, silver_of, versioned
 from strata.plans.workspace import Workspace, open_workspace
 from strata.session import use_utc
-from strata.sources.files import read_table, spread_small, table_path
+from strata.sources.files import read_table, table_path
 from strata.sources.tables import quote_text
 
 BUCKET = "id_bucket"
@@ -48,7 +50,7 @@ def _partition_value(grain: str):
     return F.col("PickupDate") if grain == "day" else F.to_date(F.col("PickupHour"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -61,8 +63,16 @@ def _in_days(col, days: list):
     return cond | col.isNull() if None in days else cond
 
 
-def _dynamic_overwrite(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+@contextmanager
+def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Overwrites inside replace only the partitions that they write; the caller's setting comes back after."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 # ---------------------------------------------------------------------------
@@ -87,7 +97,6 @@ def append_files(spark: SparkSession, table: str, rows: DataFrame, batch: str |
     The set of loaded files is read from bronze itself (one column, partition
     pruned files), so the ledger can never disagree with the data.
     """
-    _dynamic_overwrite(spark)
     loaded = spark.table(table).where(F.col("fileName").isNotNull()).select("fileName").distinct()
     fresh = rows.join(loaded, "fileName", "left_anti") if "fileName" in rows.columns else rows
     landed = F.col("landedAt") if "landedAt" in rows.columns else F.lit(None).cast("timestamp")
@@ -98,7 +107,8 @@ def append_files(spark: SparkSession, table: str, rows: DataFrame, batch: str |
         file_name.alias("fileName"),
         F.lit(batch or uuid.uuid4().hex).alias("load_batch"),
     )
-    out.write.insertInto(table, overwrite=True)
+    with _dynamic_overwrite(spark):
+        out.write.insertInto(table, overwrite=True)
 
 
 def bronze_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -135,7 +145,6 @@ class TripStore:
 
     def create(self) -> None:
         """Create the empty silver and gold tables if absent."""
-        _dynamic_overwrite(self.spark)
         silver_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in trips.SILVER_WITH_ID_SCHEMA.fields)
         raw = ", ".join(f"`{c}`: string" for c in trips.RAW_COLUMNS)
         version = f"struct<src: int, landedAt: timestamp, fileName: string, raw: struct<{raw}>>"
@@ -146,7 +155,7 @@ class TripStore:
         )
         for grain in self.grains:
             state = ", ".join(
-                f"`{c}` {'decimal(28,4)' if c.endswith('__sum') and c != 'passengers__sum' else 'bigint'}"
+                f"`{c}` {totals.STATE_SUM_TYPE if c.endswith('__sum') and c != 'passengers__sum' else 'bigint'}"
                 for c in totals.state_columns()
             )
             hour = "PickupHour timestamp, " if grain == "hour" else ""
@@ -173,7 +182,8 @@ class TripStore:
             winners = tagged.groupBy(BUCKET, "Id").agg(F.max(VERSION).alias(VERSION)).repartition(BUCKET)
         rows = silver_of(winners, keep=[VERSION, BUCKET])
         cols = [f.name for f in trips.SILVER_WITH_ID_SCHEMA.fields] + [VERSION, BUCKET]
-        rows.select(*cols).write.insertInto(self.table(self.silver), overwrite=True)
+        with _dynamic_overwrite(self.spark):
+            rows.select(*cols).write.insertInto(self.table(self.silver), overwrite=True)
 
     def _write_gold_state(self, grain: str, state: DataFrame, batch_id: str = "initial") -> None:
         part = GOLD_PARTITION[grain]
@@ -181,7 +191,8 @@ class TripStore:
         rows = state.withColumn(part, _partition_value(grain)) if grain == "hour" else state
         rows = rows.withColumn(APPLIED, F.lit(batch_id))
         rows = rows.select("VendorID", *hour, *totals.state_columns(), APPLIED, part).repartition(part)
-        rows.write.insertInto(self.table(self.gold[grain]), overwrite=True)
+        with _dynamic_overwrite(self.spark):
+            rows.write.insertInto(self.table(self.gold[grain]), overwrite=True)
 
     def load_extract(self, extract: DataFrame) -> None:
         """Initial load: the winning extract row per id, and gold state from it."""
@@ -201,7 +212,6 @@ class TripStore:
         changes nothing that the first call already did.
         """
         spark = self.spark
-        _dynamic_overwrite(spark)
         batch_id = batch_id or uuid.uuid4().hex
         incoming = latest(versioned(deliveries, DELIVERY))
         # at most `buckets` values, so collecting them is bounded
@@ -216,7 +226,7 @@ class TripStore:
         )
         # Record the gold deltas before silver changes, since they need the old rows.
         # A replay of the same batch id finds its complete log and keeps it.
-        pending = [g for g in self.grains if not _exists(spark, f"{self._log_path(batch_id, g)}/_SUCCESS")]
+        pending = [g for g in self.grains if not path_exists(spark, f"{self._log_path(batch_id, g)}/_SUCCESS")]
         if pending:
             # only changed trips: reused by every grain, so computed once
             changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -281,7 +291,7 @@ class TripStore:
 
 def _tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
-    return spread_small(read_table(spark, tables, "trip_records")), spread_small(read_table(spark, tables, "trip_deliveries"))
+    return read_table(spark, tables, "trip_records"), read_table(spark, tables, "trip_deliveries")
 
 
 def bronze_append_deliveries(spark: SparkSession, tables: str) -> DataFrame:
@@ -298,7 +308,7 @@ def bronze_append_deliveries(spark: SparkSession, tables: str) -> DataFrame:
 # Aim for buckets of about this many bytes of landing text, so that a merge that
 # touches one bucket rewrites a bounded amount of silver.
 BUCKET_TARGET_BYTES = 256 * 1024 * 1024
-MIN_BUCKETS, MAX_BUCKETS = 8, 16384
+MIN_BUCKETS = 8
 
 
 def bucket_count(spark: SparkSession, path: str) -> int:
@@ -306,7 +316,7 @@ def bucket_count(spark: SparkSession, path: str) -> int:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-size // BUCKET_TARGET_BYTES)))
+    return max(MIN_BUCKETS, -(-size // BUCKET_TARGET_BYTES))
 
 
 def _merged_store(spark: SparkSession, tables: str, name: str, grains: tuple[str, ...]) -> TripStore:

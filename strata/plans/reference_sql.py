@@ -56,8 +56,8 @@ PAYMENT_LABELS = f"SELECT _c0, paymentType, {_LABEL.format(c='paymentType')} AS
 def _exact_total(col: str, name: str, out_type: str) -> str:
     """Exact decimal sum rounded once; NULL on NaN, infinity or overflow."""
     return (
-        f"CASE WHEN COUNT(*) FILTER (WHERE {col} IS NOT NULL AND TRY_CAST({col} AS DECIMAL(18,4)) IS NULL) = 0 "
-        f"THEN TRY_CAST(ROUND(SUM(TRY_CAST({col} AS DECIMAL(18,4))), 1) AS {out_type}) END AS {name}"
+        f"CASE WHEN COUNT(*) FILTER (WHERE {col} IS NOT NULL AND TRY_CAST({col} AS DECIMAL(28,10)) IS NULL) = 0 "
+        f"THEN TRY_CAST(ROUND(SUM(TRY_CAST({col} AS DECIMAL(28,10))), 1) AS {out_type}) END AS {name}"
     )
 
 
@@ -132,16 +132,16 @@ GROUP BY 1, 2
 
 ZONE_PAIR_TRIPS = f"""
 SELECT puLocationId, doLocationId, COUNT(*) AS trips,
-  CAST(ROUND(SUM(TRY_CAST(totalAmount AS DECIMAL(18,4))), 1) AS DECIMAL(12,1)) AS paid
+  CAST(ROUND(SUM(TRY_CAST(totalAmount AS DECIMAL(28,10))), 1) AS DECIMAL(12,1)) AS paid
 FROM ({silver_select("puLocationId, doLocationId")})
 GROUP BY 1, 2
 """
 
 TIP_RATE_BY_HOUR = f"""
 SELECT CAST(hour(tpepPickupDateTime) AS INTEGER) AS hour, COUNT(*) AS trips,
-  CASE WHEN SUM(CAST(totalAmount AS DECIMAL(18,4))) <> 0
-       THEN CAST(SUM(CAST(tipAmount AS DECIMAL(18,4))) AS DOUBLE)
-            / CAST(SUM(CAST(totalAmount AS DECIMAL(18,4))) AS DOUBLE) END AS tip_rate
+  CASE WHEN SUM(CAST(totalAmount AS DECIMAL(28,10))) <> 0
+       THEN CAST(SUM(CAST(tipAmount AS DECIMAL(28,10))) AS DOUBLE)
+            / CAST(SUM(CAST(totalAmount AS DECIMAL(28,10))) AS DOUBLE) END AS tip_rate
 FROM ({CARD_TRIP_ROWS})
 WHERE tpepPickupDateTime IS NOT NULL AND isfinite(tipAmount) AND isfinite(totalAmount)
 GROUP BY 1
@@ -159,7 +159,7 @@ QUALIFY rank <= 10
 HOURLY_DAILY_RECONCILIATION = f"""
 WITH c AS (SELECT vendorID AS VendorID, CAST(tpepPickupDateTime AS DATE) AS PickupDate,
                   date_trunc('hour', tpepPickupDateTime) AS PickupHour,
-                  CASE WHEN NOT isnan(totalAmount) THEN TRY_CAST(totalAmount AS DECIMAL(18,4)) END AS paid
+                  CASE WHEN NOT isnan(totalAmount) THEN TRY_CAST(totalAmount AS DECIMAL(28,10)) END AS paid
            FROM ({CARD_TRIP_ROWS})),
      h AS (SELECT VendorID, PickupDate, PickupHour, SUM(paid) AS paid FROM c GROUP BY 1, 2, 3),
      hd AS (SELECT VendorID, PickupDate, SUM(paid) AS hourly_paid FROM h GROUP BY 1, 2),
@@ -418,8 +418,8 @@ STREAMED_HOURLY_TOTALS = card_totals_sql(_ON_TIME_DELIVERIES, HOUR, "PickupHour"
 
 def _state_sums(col: str, name: str) -> str:
     return (
-        f"SUM(TRY_CAST({col} AS DECIMAL(18,4))) AS {name}__sum, COUNT({col}) AS {name}__n, "
-        f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND TRY_CAST({col} AS DECIMAL(18,4)) IS NULL) AS {name}__bad"
+        f"SUM(TRY_CAST({col} AS DECIMAL(28,10))) AS {name}__sum, COUNT({col}) AS {name}__n, "
+        f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND TRY_CAST({col} AS DECIMAL(28,10)) IS NULL) AS {name}__bad"
     )
 
 

@@ -10,22 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import try_cast
-from strata.functions.amounts import finite_decimal_sum
+from strata.functions.amounts import EXACT_SUM_TYPE, finite_decimal_sum
 from strata.functions.parsing import parse_double
 from strata.operators import approx, quality, totals
 from strata.operators.conform import card_trips as select_card_trips
 from strata.operators.conform import silver_columns, split_quarantine, to_silver, to_silver_us_times
 from strata.plans.workspace import open_workspace
 from strata.session import use_utc
-from strata.sources.files import read_table, spread_small
+from strata.sources.files import read_table
 from strata.sources.tables import refresh_managed_table
 
 
-def _landing(spark: SparkSession, tables: str, parsed: bool = True) -> DataFrame:
-    """Landing rows; spread over the cores first when rows are parsed before any shuffle."""
+def _landing(spark: SparkSession, tables: str) -> DataFrame:
+    """The landing rows of the original extract."""
     use_utc(spark)
-    raw = read_table(spark, tables, "trip_records")
-    return spread_small(raw) if parsed else raw
+    return read_table(spark, tables, "trip_records")
 
 
 def _silver(spark: SparkSession, tables: str, with_id: bool = False) -> DataFrame:
@@ -39,7 +38,7 @@ def card_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 def payment_label_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Every landing row's raw payment code and its label."""
-    return quality.payment_labels(_landing(spark, tables, parsed=False))
+    return quality.payment_labels(_landing(spark, tables))
 
 
 def daily_totals_by_payment(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,7 +79,7 @@ def zone_pair_trips(spark: SparkSession, tables: str) -> DataFrame:
     paid = parse_double("totalAmount")
     return raw.groupBy("puLocationId", "doLocationId").agg(
         F.count(F.lit(1)).alias("trips"),
-        try_cast(F.round(finite_decimal_sum(paid, "decimal(28,4)"), 1), "decimal(12,1)").alias("paid"),
+        try_cast(F.round(finite_decimal_sum(paid, EXACT_SUM_TYPE), 1), "decimal(12,1)").alias("paid"),
     )
 
 
@@ -91,7 +90,7 @@ def tip_rate_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_pickup_zones(spark: SparkSession, tables: str) -> DataFrame:
     """The ten busiest pick-up zones."""
-    return quality.top_zones(_landing(spark, tables, parsed=False))
+    return quality.top_zones(_landing(spark, tables))
 
 
 def hourly_daily_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,12 +130,12 @@ def cast_failure_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, tables: str) -> DataFrame:
     """NULLs, blanks, distinct values and longest text per landing column."""
-    return quality.column_null_profile(_landing(spark, tables, parsed=False))
+    return quality.column_null_profile(_landing(spark, tables))
 
 
 def duplicate_landing_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Landing ids that occur more than once, and whether the copies agree."""
-    return quality.duplicate_ids(_landing(spark, tables, parsed=False))
+    return quality.duplicate_ids(_landing(spark, tables))
 
 
 def deduplicated_silver(spark: SparkSession, tables: str) -> DataFrame:
@@ -146,7 +145,7 @@ def deduplicated_silver(spark: SparkSession, tables: str) -> DataFrame:
 
 def payment_code_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Distribution of raw payment codes with their labels."""
-    return quality.payment_code_profile(_landing(spark, tables, parsed=False))
+    return quality.payment_code_profile(_landing(spark, tables))
 
 
 def amount_consistency(spark: SparkSession, tables: str) -> DataFrame:
@@ -189,7 +188,7 @@ def delivery_file_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 def id_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Trip ids with more than one content across the extract and deliveries."""
-    return quality.id_conflicts(_landing(spark, tables, parsed=False), read_table(spark, tables, "trip_deliveries"))
+    return quality.id_conflicts(_landing(spark, tables), read_table(spark, tables, "trip_deliveries"))
 
 
 def daily_card_totals(spark: SparkSession, tables: str) -> DataFrame:

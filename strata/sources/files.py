@@ -13,18 +13,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder, read lazily so filters and columns push down."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster has cores over all cores.
-
-    A small input stored as one large row group is read by a single task, which
-    then parses every row alone.  Below the cluster's parallelism the rows are
-    redistributed first (only the columns the plan needs travel).  A large input
-    already has more partitions than cores and is returned unchanged, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

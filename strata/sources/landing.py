@@ -7,6 +7,9 @@ still loads correctly and a missing column fails before anything is written.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,14 +72,33 @@ def read_landing(
 ) -> DataFrame:
     """Landing rows as text, the expected columns in source order.
 
-    The header is checked first; extra columns in the file are dropped.  No type
-    inference, trimming or case change takes place.
+    Every file of a CSV folder is read by its own header, and all headers are checked
+    before any row is read; extra columns are dropped.  No type inference, trimming or
+    case change takes place.
     """
-    reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**READ_OPTIONS)
-    df = reader.load(path)
+        return _read_csv_files(spark, path, columns)
+    df = spark.read.format(fmt).load(path)
     check_header(df.columns, columns)
+    return _as_text(df, columns)
+
+
+def _read_csv_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """One scan per distinct header, since Spark binds all files of a scan by one header."""
+    whole = spark.read.options(**READ_OPTIONS).csv(path)
+    files = [unquote(f) for f in whole.inputFiles()]
+    with ThreadPoolExecutor(16) as pool:  # each reads the first line of one file
+        headers = list(pool.map(lambda f: tuple(read_header(spark, f)), files))
+    for header in set(headers):
+        check_header(header, columns)
+    if len(set(headers)) < 2:
+        check_header(whole.columns, columns)
+        return _as_text(whole, columns)
+    groups = [[f for f, own in zip(files, headers, strict=True) if own == header] for header in dict.fromkeys(headers)]
+    return reduce(DataFrame.union, [_as_text(spark.read.options(**READ_OPTIONS).csv(group), columns) for group in groups])
+
+
+def _as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{name}`").cast(T.StringType()).alias(name) for name in columns])
 
 

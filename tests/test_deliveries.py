@@ -77,9 +77,9 @@ def test_replaying_a_batch_id_changes_nothing(spark):
 
 
 def test_bucket_count_is_sized_from_input_bytes(spark):
-    from strata.plans.deliveries import BUCKET_TARGET_BYTES, MAX_BUCKETS, MIN_BUCKETS, bucket_count
+    from strata.plans.deliveries import BUCKET_TARGET_BYTES, MIN_BUCKETS, bucket_count
     from strata.sources.files import table_path
 
     small = bucket_count(spark, table_path(tables_dir("odd"), "trip_records"))
     assert small == MIN_BUCKETS
-    assert MIN_BUCKETS <= MAX_BUCKETS and BUCKET_TARGET_BYTES > 0
+    assert BUCKET_TARGET_BYTES > 0

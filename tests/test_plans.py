@@ -78,12 +78,3 @@ def test_hot_zone_totals_and_id_conflicts_combine_before_shuffling(spark):
         plan = plan_text(df)
         assert "Exchange hashpartitioning" in plan
         assert _partial_below_every_hash_exchange(plan)
-
-
-def test_spread_small_leaves_large_scans_alone(spark):
-    from strata.sources.files import spread_small
-
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread_small(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread_small(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
