@@ -22,9 +22,9 @@ from strata.sources.files import read_table
 MAX_TOKENS = 2048
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-# Words whose ids a worker remembers (about 150 MB).  Frequent words come early; once the
+# Words whose ids a worker remembers (about 50 MB).  Frequent words come early; once the
 # memory is full, other words are encoded each time.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 class WordEncoder:
