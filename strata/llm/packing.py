@@ -25,6 +25,8 @@ VOCABULARY = "word_bpe_49k.json"
 # Words whose ids a worker remembers (about 50 MB).  Frequent words come early; once the
 # memory is full, other words are encoded each time.
 REMEMBERED_WORDS = 200_000
+# Bytes of ids after which a worker hands on its finished pieces.
+BYTES_AT_ONCE = 8 << 20
 
 
 class WordEncoder:
@@ -89,13 +91,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = word_encoder(tokenizer_path), np.array([END_ID], dtype="<u4").tobytes()
+        columns = ["id", "start", "length", "ids", "doc_tokens"]
         for part in parts:
-            rows = []
+            rows, held = [], 0
             for doc, text in zip(part["id"], part["text"], strict=True):
                 ids = encode(text) + end
                 tokens = len(ids) // 4
                 rows += [(doc, at, n, ids[4 * at : 4 * (at + n)], tokens) for at, n in binary_pieces(tokens)]
-            yield pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens"])
+                held += len(ids)
+                if held >= BYTES_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
