@@ -22,9 +22,9 @@ from strata.sources.files import read_table
 MAX_TOKENS = 2048
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-# Words whose ids a worker remembers (about 50 MB).  Frequent words come early; once the
+# Words whose ids a worker remembers (about 100 MB).  Frequent words come early; once the
 # memory is full, other words are encoded each time.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 # Bytes of ids after which a worker hands on its finished pieces.
 BYTES_AT_ONCE = 8 << 20
 
@@ -44,15 +44,13 @@ class WordEncoder:
     def __call__(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         words = (text or "").replace("\n", " ").split(" ")
-        known = self._known
-        missing = list({w for w in words if w not in known})
-        if missing:
-            new = self._encode(missing)
-            if len(known) < REMEMBERED_WORDS:
-                known.update(new)
-            else:
-                return b"".join([known[w] if w in known else new[w] for w in words])
-        return b"".join([known[w] for w in words])
+        ids = list(map(self._known.get, words))
+        if None in ids:
+            new = self._encode(list({w for w, known in zip(words, ids, strict=True) if known is None}))
+            ids = [new[w] if known is None else known for w, known in zip(words, ids, strict=True)]
+            if len(self._known) < REMEMBERED_WORDS:
+                self._known.update(new)
+        return b"".join(ids)
 
     def _encode(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word, from one call for all of them."""
