@@ -38,13 +38,18 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="strata", description="Run a strata job over a folder of tables.")
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("--tables", required=True, help="folder holding the Parquet tables")
+    parser.add_argument("--env", help="environment whose stored tables the job refreshes; without it each run has its own")
     parser.add_argument("--output", help="write the job's rows here as Parquet")
     args = parser.parse_args(argv)
+    job = available[args.job]
+    if args.env and "env" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no tables between runs, so it takes no --env")
+    options = {"env": args.env} if args.env else {}
 
     from strata.session import build_session
 
     spark = SparkSession.getActiveSession() or build_session(app_name=f"strata-{args.job}")
-    result = available[args.job](spark, args.tables)
+    result = job(spark, args.tables, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

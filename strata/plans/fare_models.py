@@ -17,10 +17,12 @@ from strata.models.search import best_run, cross_validate, runs_frame, search
 from strata.operators.conform import to_silver
 from strata.operators.features import feature_rows, with_hash_split, with_random_split
 from strata.plans.workspace import Workspace, open_workspace
-from strata.session import use_utc
+from strata.session import run_suffix, use_utc
 from strata.sources.files import read_table
-from strata.sources.tables import refresh_managed_table
+from strata.sources.tables import refresh_managed_table, table_exists
 
+# Time after which a training run starts no further candidate.
+TRAINING_SECONDS = 15 * 60
 REGISTRY_SCHEMA = "version bigint, modelPath string, candidate string, r2 double, promoted boolean"
 
 
@@ -133,9 +135,10 @@ def cross_validated_search(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def registry_table(spark: SparkSession, ws: Workspace, versions: DataFrame) -> str:
-    """A writable registry table seeded with the given registry rows."""
+    """The workspace's registry table; on first use it is seeded with the given registry rows."""
     name = ws.table("model_registry")
-    refresh_managed_table(versions, name)
+    if not table_exists(spark, name):
+        refresh_managed_table(versions, name)
     return name
 
 
@@ -180,28 +183,38 @@ def _append_registry(spark: SparkSession, registry: str, path: str, candidate: s
     return row
 
 
-def train_and_promote(spark: SparkSession, tables: str) -> DataFrame:
-    """Features, split, search, best run, champion comparison and one appended registry row."""
-    ws = open_workspace(spark, "train_and_promote")
+def train_and_promote(spark: SparkSession, tables: str, env: str | None = None) -> DataFrame:
+    """Features, split, search, best run, champion comparison and one appended registry row.
+
+    With ``env`` the feature table, the models and the registry last: the next run
+    competes with the champion promoted here, and :func:`prediction_table` scores with it.
+    """
+    ws = open_workspace(spark, "train_and_promote", env=env)
     refresh_managed_table(features(spark, tables), ws.table("trip_features"))
     labelled = with_hash_split(spark.table(ws.table("trip_features")))
-    versions = read_table(spark, tables, "model_versions")
-    runs = search(labelled, ws.path("models"))
+    registry = registry_table(spark, ws, read_table(spark, tables, "model_versions"))
+    runs = search(labelled, ws.path(f"models/{run_suffix()}"), budget_seconds=TRAINING_SECONDS)
     best = best_run(runs)
     if best is None:
         raise RuntimeError("no candidate finished")
-    champion_row = newest_promoted(versions)
+    champion_row = newest_promoted(spark.table(registry))
     promoted = should_promote(best.testR2, champion_row["r2"] if champion_row else None)
-    registry = registry_table(spark, ws, versions)
     return _append_registry(spark, registry, best.modelPath, best.candidate, best.testR2, promoted)
 
 
-def prediction_table(spark: SparkSession, tables: str, model_root: str) -> DataFrame:
-    """The registry champion scores every feature row; stored as the managed prediction table."""
-    ws = open_workspace(spark, "prediction_table")
-    champion_row = newest_promoted(read_table(spark, tables, "model_versions"))
+def prediction_table(spark: SparkSession, tables: str, model_root: str | None = None, env: str | None = None) -> DataFrame:
+    """The registry champion scores every row of the feature table; stored as the managed prediction table.
+
+    With ``env`` the registry and the feature table are those that the environment's
+    last training run stored.  Where there is no feature table yet, it is built first.
+    """
+    ws = open_workspace(spark, "prediction_table", env=env)
+    champion_row = newest_promoted(spark.table(registry_table(spark, ws, read_table(spark, tables, "model_versions"))))
     if champion_row is None:
         raise RuntimeError("the registry has no champion")
-    model = load_model(resolve(model_root, champion_row["modelPath"]))
-    refresh_managed_table(score(model, features(spark, tables)), ws.table("trip_predictions"))
+    model = load_model(resolve(model_root or ws.root, champion_row["modelPath"]))
+    stored = ws.table("trip_features")
+    if not table_exists(spark, stored):
+        refresh_managed_table(features(spark, tables), stored)
+    refresh_managed_table(score(model, spark.table(stored)), ws.table("trip_predictions"))
     return spark.table(ws.table("trip_predictions"))

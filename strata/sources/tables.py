@@ -96,6 +96,23 @@ def _same_columns(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
+def _beside(name: str, suffix: str) -> str:
+    """The name of a helper table in the same database."""
+    return f"{name[:-1]}__{suffix}`" if name.endswith("`") else f"{name}__{suffix}"
+
+
+def finish_swap(spark: SparkSession, name: str) -> None:
+    """Complete a change of schema that stopped half-way; the table then has the new rows.
+
+    Only catalog entries change: both are external tables, whose files stay.
+    """
+    new, old = _beside(name, "new"), _beside(name, "old")
+    if not table_exists(spark, name) and table_exists(spark, new):
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    for leftover in (new, old):
+        spark.sql(f"DROP TABLE IF EXISTS {leftover}")
+
+
 def refresh_path_table(
     spark: SparkSession,
     df: DataFrame,
@@ -110,9 +127,11 @@ def refresh_path_table(
     1. ``df`` is written to a new version folder; a failure here leaves the table
        pointing at its old, complete rows.
     2. Same columns: the table's location moves to the new folder.
-       New columns: the table is re-declared over the new folder with the new
-       schema, keeping its comment and properties (one writer assumed).
+       New columns: a second table is declared over the new folder, with the
+       comment and properties of the first, and then takes its name.  If that
+       stops half-way, the next refresh completes it first (one writer assumed).
     """
+    finish_swap(spark, name)
     path = new_version_path(root)
     df.write.format(fmt).mode("errorifexists").save(path)
     new_schema = df.schema
@@ -127,8 +146,10 @@ def refresh_path_table(
     else:
         kept_comment = table_comment(spark, name) if comment is None else comment
         kept_props = {**table_properties(spark, name), **(properties or {})}
-        spark.sql(f"DROP TABLE {name}")
-        create_path_table(spark, name, new_schema, root, kept_comment, kept_props, fmt, location=path)
+        new, replaced = _beside(name, "new"), _beside(name, "old")
+        create_path_table(spark, new, new_schema, root, kept_comment, kept_props, fmt, location=path)
+        spark.sql(f"ALTER TABLE {name} RENAME TO {replaced}")
+        finish_swap(spark, name)
     spark.catalog.refreshTable(name)
     return path
 

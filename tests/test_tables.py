@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.workspace import open_workspace
 from strata.sources.landing import LandingSchemaError, check_header, read_landing, write_landing_csv
-from strata.sources.tables import refresh_managed_table, refresh_path_table, table_comment, table_properties
+from strata.sources.tables import finish_swap, refresh_managed_table, refresh_path_table, table_comment, table_properties
 
 
 def test_failed_refresh_leaves_old_rows_readable(spark):
@@ -36,6 +36,32 @@ def test_refresh_with_new_columns_replaces_schema_and_keeps_comment(spark):
     assert table_properties(spark, name).get("quality") == "bronze"
 
 
+@pytest.mark.parametrize("stop_at", ["CREATE TABLE", "RENAME TO `{db}`.`t__old`", "RENAME TO `{db}`.`t`"])
+def test_schema_change_stopped_at_any_step_is_completed_by_the_next_refresh(spark, monkeypatch, stop_at):
+    ws = open_workspace(spark, "test_stopped_swap")
+    name, root = ws.table("t"), ws.path("t")
+    refresh_path_table(spark, spark.createDataFrame([("a",)], "x string"), name, root, "layer", {"quality": "bronze"})
+    new = spark.createDataFrame([(1, 2.5)], "k int, amount double")
+    run, step = type(spark).sql, stop_at.format(db=ws.database)
+
+    def stopping(session, text, *args, **kwargs):
+        if step in text:
+            raise InterruptedError(step)
+        return run(session, text, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "sql", stopping)
+        with pytest.raises(InterruptedError):
+            refresh_path_table(spark, new, name, root)
+    finish_swap(spark, name)
+    assert spark.table(name).count() == 1
+    refresh_path_table(spark, new, name, root)
+    assert spark.table(name).collect() == new.collect()
+    assert table_comment(spark, name) == "layer"
+    assert table_properties(spark, name).get("quality") == "bronze"
+    assert [t.name for t in spark.catalog.listTables(ws.database)] == ["t"]
+
+
 def test_rerun_of_refresh_gives_same_rows(spark):
     ws = open_workspace(spark, "test_rerun")
     name, root = ws.table("t"), ws.path("t")
