@@ -67,6 +67,13 @@ def test_line_dedup_keeps_the_first_of_similar_lines(spark):
     assert lines.deduplicate_lines(docs.limit(0)).count() == 0
 
 
+def test_repetitive_lines_of_any_length_are_similar(spark):
+    texts = ["-" * 60, "-" * 120, "buy one, get one! " * 4, "buy one, get one! " * 6]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: r["lines_kept"] for r in lines.deduplicate_lines(docs).collect()}
+    assert kept == {0: 1, 1: 0, 2: 1, 3: 0}
+
+
 def test_targets_are_shared_by_weight_below_the_cap():
     assert mixture.capped_targets({"a": 100, "b": 100, "c": 0}, {"a": 5, "b": 2, "c": 1}) == {"a": 1000 / 7, "b": 400 / 7, "c": 0.0}
     targets = mixture.capped_targets({"a": 10, "b": 300, "c": 90}, {"a": 5, "b": 1, "c": 1})
