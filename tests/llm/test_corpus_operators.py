@@ -67,6 +67,19 @@ def test_line_dedup_keeps_the_first_of_similar_lines(spark):
     assert lines.deduplicate_lines(docs.limit(0)).count() == 0
 
 
+def test_no_similar_line_of_a_crowded_bucket_is_missed(spark):
+    rng = np.random.default_rng(13)
+    frame = "this page was last changed by one of its many readers, whose name on this site is "
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    texts = [frame + "".join(rng.choice(letters, 22)) for _ in range(400)]
+    texts += [text + "." for text in texts]
+    shingles = [{t[i : i + lines.SHINGLE_CHARS] for i in range(len(t) - lines.SHINGLE_CHARS + 1)} for t in texts]
+    assert len(shingles[0] & shingles[1]) / len(shingles[0] | shingles[1]) < lines.SIMILARITY
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"] for r in lines.deduplicate_lines(docs).collect() if r["lines_kept"]}
+    assert kept == set(range(400))
+
+
 def test_repetitive_lines_of_any_length_are_similar(spark):
     texts = ["-" * 60, "-" * 120, "buy one, get one! " * 4, "buy one, get one! " * 6]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
