@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from strata.sources.files import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-# A candidate span covers at most this many runs of digits.
-MAX_RUNS = 6
+# A candidate span has at most this many digits, those of the longest card number.
+MAX_DIGITS = 19
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -103,8 +103,8 @@ def span_features(text: str) -> list[str]:
 class SpanField:
     """A semi-Markov conditional random field over the digit runs of one island of text.
 
-    A segment is either one run outside any entity, with score 0, or up to ``MAX_RUNS``
-    runs as an entity of one kind, with the weights of its features.
+    A segment is either one run outside any entity, with score 0, or runs of up
+    to ``MAX_DIGITS`` digits as an entity of one kind, with the weights of its features.
     """
 
     kinds = KINDS[1:]
@@ -120,7 +120,11 @@ class SpanField:
             made.append((i, i + 1, None, start, stop, []))
             while start and text[start - 1] in "+(":
                 start -= 1
-            for j in range(i, min(len(runs), i + MAX_RUNS)):
+            digits = 0
+            for j in range(i, len(runs)):
+                digits += runs[j][1] - runs[j][0]
+                if digits > MAX_DIGITS:
+                    break
                 features = span_features(text[start : runs[j][1]])
                 made += [(i, j + 1, kind, start, runs[j][1], features) for kind in self.kinds]
         return len(runs), made
@@ -174,7 +178,7 @@ def training_examples() -> list[tuple[str, set[Span]]]:
     card = lambda stem: next(stem + str(d) for d in range(10) if luhn(stem + str(d)))
     grouped = lambda digits: " ".join(digits[i : i + 4] for i in range(0, 16, 4))
     items = [
-        ("phone", "+1 (212) 555-0100"), ("phone", "+44 20 7946 0018"), ("phone", "+49-30-5550142"), ("phone", "+33 1 99 00 12 34"),
+        ("phone", "+1 (212) 555-0100"), ("phone", "+44 20 7946 0018"), ("phone", "+49-30-5550142"), ("phone", "+33 1 99 00 12 34"), ("phone", "+33 (0)1 99 00 12 34"),
         ("card", card("400000000000123")), ("card", grouped(card("510000000000456"))), ("card", card("601100000000789")),
         ("ip", "192.0.2.17"), ("ip", "198.51.100.203"), ("ip", "203.0.113.9"),
         (None, "2024"), (None, "3.14"), (None, "17"), (None, "1000000"), (None, "2.0.1"), (None, "300.400.500.600"), (None, "1234567890123456"), (None, "12-05-2023"),

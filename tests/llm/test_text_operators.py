@@ -59,6 +59,14 @@ def test_neighbouring_entities_are_told_apart():
     assert [(k, text[a:b]) for k, a, b in spans if (k, a, b) not in base] == [("card", "4524132264652876"), ("phone", "+1 (269) 555-3296")]
 
 
+# Made-up numbers.
+@pytest.mark.parametrize("phone", ["+33 (0)1 99 00 12 34", "+33 (0)4 99 11 56 78", "+33 1 99 00 12 34"])
+def test_a_phone_number_of_many_groups_before_a_card_number_is_whole(phone):
+    text = f"call {phone} 4524132264652876 today"
+    base, spans = pii.find_spans(text, pii.trained_field())
+    assert base == [] and [(k, text[a:b]) for k, a, b in spans] == [("card", "4524132264652876"), ("phone", phone)]
+
+
 @given(st.text("0123456789 .+-()@ab%", max_size=60))
 @settings(max_examples=400, deadline=None)
 def test_pattern_spans_match_the_plain_patterns(text):
