@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.rows import number_unnamed
 from strata.sources.files import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -178,9 +179,9 @@ def mix_sources(sized: DataFrame, weights: dict, id_col: str, size_col: str, mem
     return numbered.select(id_col, size_col, members_col, uses.alias("uses")), targets
 
 
-def _by_source(docs: DataFrame) -> tuple[DataFrame, dict]:
+def _by_source(docs: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, dict]:
     """Documents with their size and their one source, and the weights 5, 2, 1 by source name."""
-    sized = docs.select("doc_id", word_count("text").alias("size"), F.array("source").alias("sources"))
+    sized = docs.select(id_col, word_count("text").alias("size"), F.array("source").alias("sources"))
     names = [r[0] for r in docs.select("source").distinct().limit(MAX_PATTERNS + 1).collect()]
     ordered = sorted(names, key=lambda s: (s is None, s or ""))
     return sized, {s: SOURCE_WEIGHTS[i % len(SOURCE_WEIGHTS)] for i, s in enumerate(ordered)}
@@ -200,8 +201,12 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the weighted mix; one that the mix repeats is there as often."""
-    sized, weights = _by_source(docs)
-    mix, _ = mix_sources(sized.checkpoint(), weights, "doc_id", "size", "sources")
-    uses = mix.filter("uses > 0").groupBy("doc_id").agg(F.max("uses").alias("_uses"))
-    return docs.join(uses, "doc_id").withColumn("_use", F.explode(F.sequence(F.lit(1), "_uses"))).select(*docs.columns)
+    """The documents of the weighted mix; one that the mix repeats is there as often.
+
+    Every row without an id is a document of its own.
+    """
+    rows = number_unnamed(docs, "doc_id", "_unnamed").withColumn("_row", F.struct("_unnamed", "doc_id"))
+    sized, weights = _by_source(rows, "_row")
+    mix, _ = mix_sources(sized.checkpoint(), weights, "_row", "size", "sources")
+    uses = mix.filter("uses > 0").groupBy("_row").agg(F.max("uses").alias("_uses"))
+    return rows.join(uses, "_row").withColumn("_use", F.explode(F.sequence(F.lit(1), "_uses"))).select(*docs.columns)

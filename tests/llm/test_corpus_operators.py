@@ -1,6 +1,7 @@
 """Operators over whole corpora, against brute force on small made-up tables."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from strata.llm import fingerprints, lines, mixture, near_duplicates, topk, toxicity
 from strata.llm.components import connected_components
@@ -67,6 +68,15 @@ def test_line_dedup_keeps_the_first_of_similar_lines(spark):
     assert lines.deduplicate_lines(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    rows = [(None, "a line that three rows share\nfound only here"), (2, "a line that three rows share"), (None, "a line that three rows share\nfound only here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("web"))
+    cleaned = sorted((r["doc_id"] or 0, r["text"]) for r in lines.deduplicate_lines(docs).collect())
+    assert cleaned == [(0, ""), (0, "found only here"), (2, "a line that three rows share")]
+    mixed = mixture.mixed_documents(docs).collect()
+    assert sorted(r["doc_id"] or 0 for r in mixed) == [0, 0, 2]
+
+
 def test_no_similar_line_of_a_crowded_bucket_is_missed(spark):
     rng = np.random.default_rng(13)
     frame = "this page was last changed by one of its many readers, whose name on this site is "
