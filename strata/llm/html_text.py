@@ -37,6 +37,7 @@ LABELLED_BLOCKS = [
     (2, 1.0, 3, 1.0, 7, 0.0, PAGE, 0), (3, 1.0, 2, 1.0, 2, 1.0, PAGE, 0), (6, 0.8, 55, 0.2, 5, 1.0, PAGE, 0),
     (5, 1.0, 6, 0.8, 4, 0.0, PAGE, 0), (4, 0.0, 5, 1.0, 3, 0.9, PAGE, 0), (30, 0.9, 3, 1.0, 40, 0.8, PAGE, 0),
     (40, 0.8, 30, 0.9, 2, 0.0, PAGE, 0), (2, 0.0, 3, 1.0, 3, 1.0, PAGE, 0), (10, 0.7, 80, 0.0, 6, 1.0, PAGE, 0),
+    (6, 0.0, 1, 1.0, 57, 0.0, PAGE, 1), (4, 0.0, 3, 1.0, 80, 0.0, PAGE, 1), (3, 0.0, 1, 1.0, 45, 0.0, PAGE, 1),
 ]
 
 BLOCK_TAGS = frozenset(
@@ -52,6 +53,9 @@ FRAME_WORDS = frozenset(
     "notices notification popup promo promoted promotion related reply replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget widgets".split()
 )
+# Before a frame word, these say what a page has ("has-sidebar") or whose header it is ("entry-header").
+STATE_WORDS = frozenset("has with no without hide".split())
+OWNER_WORDS = frozenset("article content entry post story".split())
 ARTICLE_WORDS = frozenset("article articlebody main maincontent postcontent entrycontent articlecontent storybody".split())
 
 _MARKUP = re.compile(
@@ -65,11 +69,33 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _HIDDEN = re.compile(r"""\shidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
+@dataclass
+class Element:
+    """A block element: what it says about itself, and the words outside links that it holds."""
+
+    tag: str = ""
+    outer: Element | None = None
+    own: int | None = None  # None: says nothing
+    hidden: bool = False
+    own_words: int = 0
+    words: int = 0
+    titled: bool = False  # holds the main heading
+    part: int = PAGE
+
+    def settle(self) -> None:
+        """Take the part from the element around it and from what this one says."""
+        around = self.outer.part if self.outer else PAGE
+        if self.hidden or around == FRAME or (self.own == FRAME and not (self.tag == "header" and around == ARTICLE)):
+            self.part = FRAME
+        else:
+            self.part = around if self.own in (None, FRAME) else self.own
+
+
 @dataclass
 class Block:
-    """Text between two block tags, and the part of the page it stands in."""
+    """Text between two block tags, and the element it stands in."""
 
-    part: int
+    element: Element
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -77,23 +103,70 @@ class Block:
         return " ".join("".join(self.pieces).split())
 
 
-def _part(tag: str, attributes: str, outer: int) -> int:
-    """The part of the page inside an element; nothing inside a frame is an article again."""
-    if outer == FRAME or tag in FRAME_TAGS or (tag == "header" and outer != ARTICLE):
-        return FRAME
-    if attributes and "=" in attributes:
-        names = " ".join(m.strip("\"'").lower() for m in _NAMES.findall(attributes))
-        if not FRAME_WORDS.isdisjoint(re.split(r"[\s_-]+", names)) or _HIDDEN.search(attributes):
-            return FRAME
-        if not ARTICLE_WORDS.isdisjoint(re.sub("[_-]", "", names).split()):
-            return ARTICLE
-    return ARTICLE if tag in ("article", "main") else outer
+def _names_frame(name: str) -> bool:
+    """Whether a class, id or role names what surrounds an article."""
+    parts = re.split("[_-]+", name)
+    found = FRAME_WORDS.intersection(parts)
+    return bool(found) and STATE_WORDS.isdisjoint(parts[:-1]) and (found != {"header"} or OWNER_WORDS.isdisjoint(parts))
+
+
+def _element(tag: str, attributes: str, outer: Element) -> Element:
+    made = Element(tag, outer, titled=tag == "h1")
+    if tag in ("html", "body"):
+        return made
+    names = []
+    if attributes:
+        names = " ".join(m.strip("\"'").lower() for m in _NAMES.findall(attributes)).split() if "=" in attributes else []
+        made.hidden = bool(_HIDDEN.search(attributes))
+    named = tag != "h1" and any(map(_names_frame, names))
+    if tag in FRAME_TAGS or tag == "header" or named:
+        made.own = FRAME
+        if tag == "header" and named:
+            made.tag = "named header"  # a frame inside an article too
+    elif tag in ("article", "main") or not ARTICLE_WORDS.isdisjoint(re.sub("[_-]", "", name) for name in names):
+        made.own = ARTICLE
+    return made
+
+
+def _settle_parts(elements: list[Element]) -> None:
+    """Give every element its part; ``elements`` are in page order.
+
+    A form or an element with the name of a frame is none if it holds the article: an
+    article or main element, if there is none outside frames and no more text stands
+    there, or else most words of the page (and its main heading, unless it is a form).
+    Navigation, asides, footers and hidden elements stay frames whatever they hold.
+    """
+    for e in elements:
+        e.words += e.own_words
+        e.settle()
+    for e in reversed(elements[1:]):
+        e.outer.words += e.words
+        e.outer.titled |= e.titled
+    if not any(e.own == FRAME and e.words for e in elements):
+        return
+    closed: set[int] = set()
+    for e in elements:
+        if e.hidden or id(e.outer) in closed or (e.own == FRAME and e.tag in FRAME_TAGS | {"header"} and e.tag != "form"):
+            closed.add(id(e))
+    articles = [e for e in elements if e.tag in ("article", "main") and e.own == ARTICLE and e.words]
+    opened = [e for e in elements if e.own == FRAME and id(e) not in closed and 2 * e.words > elements[0].words and (e.tag == "form" or e.titled)]
+    if not any(e.part == ARTICLE for e in articles):
+        longest = max((e for e in articles if id(e) not in closed), key=lambda e: e.words, default=None)
+        if longest and longest.words >= sum(e.own_words for e in elements if e.part != FRAME):
+            while longest := longest.outer:
+                opened.append(longest)
+    for e in opened:
+        e.own = None if e.own == FRAME else e.own
+    if opened:
+        for e in elements:
+            e.settle()
 
 
 def page_blocks(html: str) -> list[tuple[str, int, float, int]]:
     """``(text, words, link density, part)`` of every block that has text."""
-    open_tags: list[tuple[str, int]] = []
-    blocks, links, at = [Block(PAGE)], 0, 0
+    elements = [Element()]
+    open_tags: list[tuple[str, Element]] = []
+    blocks, links, at = [Block(elements[0])], 0, 0
 
     def add(text: str) -> None:
         text = unescape(text) if "&" in text else text
@@ -111,20 +184,24 @@ def page_blocks(html: str) -> list[tuple[str, int, float, int]]:
         elif tag in SPACE_TAGS:
             blocks[-1].pieces.append(" ")
         elif tag in BLOCK_TAGS:
-            outer = open_tags[-1][1] if open_tags else PAGE
+            outer = open_tags[-1][1] if open_tags else elements[0]
             if not m["close"]:
-                outer = _part(tag, m["attributes"], outer)
+                outer = _element(tag, m["attributes"], outer)
+                elements.append(outer)
                 if tag not in ("p", "hr"):  # often left open; they hold no other blocks
                     open_tags.append((tag, outer))
             elif any(name == tag for name, _ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
-                outer = open_tags[-1][1] if open_tags else PAGE
+                outer = open_tags[-1][1] if open_tags else elements[0]
             links = 0
             blocks.append(Block(outer))
     add(html[at:])
-    found = ((b.text(), b) for b in blocks)
-    return [(text, n := text.count(" ") + 1, min(1.0, b.linked / n), b.part) for text, b in found if text]
+    found = [(text, text.count(" ") + 1, b) for b in blocks if (text := b.text())]
+    for _, words, b in found:
+        b.element.own_words += max(0, words - b.linked)
+    _settle_parts(elements)
+    return [(text, words, min(1.0, b.linked / words), b.element.part) for text, words, b in found]
 
 
 def block_features(blocks: list[tuple[str, int, float, int]]) -> np.ndarray:

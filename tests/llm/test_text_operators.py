@@ -118,6 +118,25 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text(None, tree) == html_text.main_text("", tree) == html_text.main_text("<nav>x</nav><p", tree) == ""
 
 
+# Made-up wrappers around a made-up article.
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<body class="single has-sidebar">{}</body>', '<div class="content with-sidebar">{}</div>', "<form>{}</form>", '<div class="widget-page">{}</div>'],
+)
+@pytest.mark.parametrize("inner", ["{}", "<article>{}</article>", "<main>{}</main>"])
+def test_an_element_that_holds_the_article_is_no_frame(wrapper, inner):
+    story = "The river rose again last night and the old bridge was closed to all traffic until the water falls. " * 3
+    body = f'<h1 class="entry-header">The river rises over the bridge</h1><p>{story}</p>'
+    page = wrapper.format('<nav><a href="/">Home</a></nav>' + inner.format(body) + '<div class="sidebar"><p>Weather for the week</p></div>')
+    assert html_text.main_text(page, html_text.trained_tree()) == f"The river rises over the bridge\n{story.strip()}"
+
+
+def test_long_comments_and_teasers_stay_out():
+    words = "many words that a reader wrote below the story about the bridge and the river " * 9
+    page = f'<main><p>{words[:200]}</p></main><div id="comments"><article><p>{words}</p></article></div><aside><article>{words}</article></aside>'
+    assert html_text.main_text(page, html_text.trained_tree()) == words[:200].strip()
+
+
 def test_the_tree_knows_its_table():
     table = np.array(html_text.LABELLED_BLOCKS, dtype=float)
     tree = html_text.trained_tree()
