@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -149,3 +150,15 @@ def test_some_mask_spares_any_differing_bits():
     for _ in range(2000):
         changed = sum(1 << int(i) for i in rng.choice(64, 4, replace=False))
         assert any(mask & changed == 0 for mask in masks)
+
+
+def test_word_memory_keeps_to_its_bytes_and_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 100_000)
+    path = os.path.join(TOKENIZERS, packing.VOCABULARY)
+    encoder, tokenizer, draw = packing.WordEncoder(path), Tokenizer.from_file(path), random.Random(2)
+    texts = ["Hello, World. A.B, c.", "ÀÉ. x, İstanbul, ΟΔΟΣ. It's, don't. ", "a,. b,, c.", "e\u0301. A\u030a, x", "\n\n", "", "word" * 50_000]
+    texts.append(" ".join("".join(draw.choices("abcdeé,.XYZ1", k=draw.randint(1, 90))) for _ in range(20_000)))  # made-up words
+    for text in texts * 2:
+        assert encoder(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    assert sum(len(w) + len(i) for w, i in encoder._known.items()) < 2 * 100_000 + packing.TEXT_AT_ONCE * 5
+    assert max(map(len, encoder._known)) <= packing.LONGEST_REMEMBERED
