@@ -107,3 +107,27 @@ def experiment_leaderboard(runs: DataFrame) -> DataFrame:
         F.row_number().over(order).cast("int").alias("rank"),
         F.count(F.lit(1)).over(per_search).alias("finishedTrials"),
     )
+
+
+def champion_at(rows: DataFrame, versions: DataFrame, time_col: str = "landedAt") -> DataFrame:
+    """``rows`` with the version, candidate and R² of the model that was champion at ``time_col``.
+
+    A promoted version reigns until the next one is registered; of versions registered
+    at the same time the largest counts.  Reigns are laid out by day, so a row meets
+    only those of its own day, and rows before the first promotion get NULLs.
+    """
+    last = F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(time_col))).first()[0]).cast("long"))
+    order = Window.orderBy("registeredAt", "version")  # the registry: one row per registered model
+    until = F.lead("registeredAt").over(order)
+    reigns = versions.where("promoted").select("version", "candidate", "r2", F.col("registeredAt").alias("since"), until.alias("until"))
+    reigns = reigns.where("until is null or since < until").where(F.col("since") <= last)
+    last_day = F.to_date(F.least(F.coalesce("until", last), last))
+    by_day = reigns.select("*", F.explode(F.sequence(F.to_date("since"), last_day)).alias("day"))
+    time = F.col(time_col)
+    reigning = (F.to_date(time) == F.col("day")) & (time >= F.col("since")) & (F.col("until").isNull() | (time < F.col("until")))
+    return rows.join(by_day, reigning, "left").select(
+        *[rows[c] for c in rows.columns],
+        by_day["version"].alias("championVersion"),
+        by_day["candidate"].alias("championCandidate"),
+        by_day["r2"].alias("championR2"),
+    )

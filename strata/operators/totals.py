@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strata.functions import try_cast
@@ -162,9 +162,9 @@ def hourly_daily_reconciliation(card: DataFrame) -> DataFrame:
     return joined.select(
         "VendorID",
         "PickupDate",
-        F.col("daily_paid").cast(dec).alias("daily_paid"),
-        F.col("hourly_paid").cast(dec).alias("hourly_paid"),
-        (F.col("hourly_paid") - F.col("daily_paid")).cast(dec).alias("difference"),
+        try_cast(F.col("daily_paid"), dec).alias("daily_paid"),
+        try_cast(F.col("hourly_paid"), dec).alias("hourly_paid"),
+        try_cast(F.col("hourly_paid") - F.col("daily_paid"), dec).alias("difference"),
     )
 
 
@@ -209,21 +209,35 @@ def state_of(rows: DataFrame, keys: Sequence[tuple[str, Column]], sign: int = 1)
 
 def combine_states(states: DataFrame, key_names: Sequence[str]) -> DataFrame:
     """Add state rows with the same key."""
-    aggs = [F.sum(c).cast(STATE_SUM_TYPE if c.endswith("__sum") and c != "passengers__sum" else "bigint").alias(c) for c in state_columns()]
+    aggs = [F.sum(c).cast(_state_type(c)).alias(c) for c in state_columns()]
     return states.groupBy(*key_names).agg(*aggs)
 
 
-def gold_from_state(
-    state: DataFrame, key_names: Sequence[str], total_type: str = "decimal(10,1)", with_trips: bool = False
-) -> DataFrame:
-    """Gold columns of the keys that still have trips (and their trip count if asked)."""
+def state_totals(total_type: str = "decimal(10,1)") -> list[Column]:
+    """The four gold totals as expressions over a state row."""
     finals = [F.when(F.col("passengers__n") > 0, try_cast(F.col("passengers__sum"), "int")).alias("TotalPassengers")]
     for _, name in MEASURES:
         ok = (F.col(f"{name}__n") > 0) & (F.col(f"{name}__bad") == 0)
         total = F.round(F.coalesce(F.col(f"{name}__sum"), F.lit(0).cast(STATE_SUM_TYPE)), 1)
         finals.append(F.when(ok, try_cast(total, total_type)).alias(name))
+    return finals
+
+
+def gold_from_state(
+    state: DataFrame, key_names: Sequence[str], total_type: str = "decimal(10,1)", with_trips: bool = False
+) -> DataFrame:
+    """Gold columns of the keys that still have trips (and their trip count if asked)."""
     trips = [F.col("trips")] if with_trips else []
-    return state.where(F.col("trips") > 0).select(*key_names, *trips, *finals)
+    return state.where(F.col("trips") > 0).select(*key_names, *trips, *state_totals(total_type))
+
+
+def running_state(window: WindowSpec) -> list[Column]:
+    """The state columns added up over ``window``."""
+    return [F.sum(c).over(window).cast(_state_type(c)).alias(c) for c in state_columns()]
+
+
+def _state_type(column: str) -> str:
+    return STATE_SUM_TYPE if column.endswith("__sum") and column != "passengers__sum" else "bigint"
 
 
 def rolling_card_totals(silver: DataFrame, days: int = 7, total_type: str = "decimal(18,1)") -> DataFrame:
@@ -234,8 +248,6 @@ def rolling_card_totals(silver: DataFrame, days: int = 7, total_type: str = "dec
     the day number then adds the states of the trailing days and the totals are
     rounded once.  Trips without a readable pick-up day are left out.
     """
-    from pyspark.sql import Window
-
     keys = [("VendorID", F.col("vendorID")), ("PickupDate", pickup_date())]
     daily = state_of(silver, keys).where(F.col("PickupDate").isNotNull())
     day_number = F.datediff(F.col("PickupDate"), F.lit("1970-01-01").cast("date"))
@@ -243,9 +255,6 @@ def rolling_card_totals(silver: DataFrame, days: int = 7, total_type: str = "dec
     summed = daily.select(
         "VendorID",
         "PickupDate",
-        *[
-            F.sum(c).over(trailing).cast(STATE_SUM_TYPE if c.endswith("__sum") and c != "passengers__sum" else "bigint").alias(c)
-            for c in state_columns()
-        ],
+        *running_state(trailing),
     )
     return gold_from_state(summed, ["VendorID", "PickupDate"], total_type, with_trips=True)

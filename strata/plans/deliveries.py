@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from strata import trips
 from strata.operators import totals
-from strata.operators.versions import DELIVERY, EXTRACT, VERSION, as_of, latest, silver_of, versioned
+from strata.operators.versions import DELIVERY, EXTRACT, VERSION, as_of, gold_restatements, latest, silver_of, version_history, versioned
 from strata.plans.workspace import Workspace, open_workspace
 from strata.session import use_utc
 from strata.sources.files import read_table, table_path
@@ -351,3 +351,12 @@ def silver_as_of(spark: SparkSession, tables: str, cutoff: str = AS_OF_CUTOFF) -
     extract, deliveries = _tables(spark, tables)
     return as_of(extract, deliveries, cutoff)
 
+
+def trip_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each trip with the time span in which it was current."""
+    return version_history(*_tables(spark, tables))
+
+
+def gold_restatement_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily totals that each landing date's deliveries changed, before and after."""
+    return gold_restatements(*_tables(spark, tables))

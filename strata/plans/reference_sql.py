@@ -450,3 +450,76 @@ SELECT VendorID, PickupDate,
   {_rolled("TotalPaidAmount")}
 FROM daily
 """
+
+
+_ALL_VERSIONS = f"""
+SELECT 0 AS src, CAST(NULL AS TIMESTAMPTZ) AS landedAt, CAST(NULL AS VARCHAR) AS fileName, {_LANDING_COLUMNS} FROM trip_records
+UNION ALL
+SELECT 1, landedAt, fileName, {_LANDING_COLUMNS} FROM trip_deliveries
+"""
+_VERSION_ORDER = ", ".join(f"{c} NULLS FIRST" for c in ["src", "landedAt", "fileName"] + _LANDING_COLUMNS.split(", "))
+
+# Versions that differ from the one before, each current until the next one lands.
+_DIFFERING_VERSIONS = f"""
+SELECT *, row_number() OVER w AS number, lead(landedAt) OVER w AS validTo, lead(1) OVER w IS NULL AS isCurrent
+FROM (
+  SELECT *, ROW({_LANDING_COLUMNS})::VARCHAR AS content, lag(ROW({_LANDING_COLUMNS})::VARCHAR) OVER w AS content_before
+  FROM ({_ALL_VERSIONS}) WINDOW w AS (PARTITION BY _c0 ORDER BY {_VERSION_ORDER}))
+WHERE content IS DISTINCT FROM content_before
+WINDOW w AS (PARTITION BY _c0 ORDER BY {_VERSION_ORDER})
+"""
+TRIP_VERSION_SPANS = silver_select(
+    "CAST(number AS INTEGER) AS version, landedAt AS validFrom, validTo, isCurrent", source=f"({_DIFFERING_VERSIONS})"
+)
+
+# Daily gold after every landing date, each built anew from all versions landed by then.
+_GOLD_BY_LANDING_DATE = f"""
+SELECT n, L, vendorID AS VendorID, {DAY} AS PickupDate, {TOTALS_10}
+FROM ({silver_select("n, L", source=f'''(
+  SELECT * FROM ({_ALL_VERSIONS}) v
+  JOIN (SELECT L, row_number() OVER (ORDER BY L NULLS FIRST) AS n
+        FROM (SELECT DISTINCT CAST(landedAt AT TIME ZONE 'UTC' AS DATE) AS L FROM trip_deliveries UNION ALL SELECT NULL)) d
+    ON src = 0 OR CAST(landedAt AT TIME ZONE 'UTC' AS DATE) <= L
+  QUALIFY row_number() OVER (PARTITION BY n, _c0 ORDER BY {_VERSION_ORDER.replace("NULLS FIRST", "DESC NULLS LAST")}) = 1)''')})
+WHERE paymentType = 'Credit' GROUP BY 1, 2, 3, 4
+"""
+_TOTAL_NAMES = ["TotalPassengers", "TotalTripDistance", "TotalTipAmount", "TotalPaidAmount"]
+GOLD_RESTATEMENTS = f"""
+WITH gold AS ({_GOLD_BY_LANDING_DATE}), dates AS (SELECT DISTINCT n, L FROM gold)
+SELECT dates.L AS LandedDate, k.VendorID, k.PickupDate,
+  CASE WHEN o.n IS NULL THEN 'added' WHEN g.n IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  {", ".join(f"o.{t} AS Old{t}, g.{t} AS New{t}" for t in _TOTAL_NAMES)}
+FROM dates JOIN (SELECT DISTINCT n, VendorID, PickupDate FROM gold UNION SELECT n + 1, VendorID, PickupDate FROM gold) k ON k.n = dates.n
+LEFT JOIN gold g ON g.n = k.n AND g.VendorID IS NOT DISTINCT FROM k.VendorID AND g.PickupDate IS NOT DISTINCT FROM k.PickupDate
+LEFT JOIN gold o ON o.n = k.n - 1 AND o.VendorID IS NOT DISTINCT FROM k.VendorID AND o.PickupDate IS NOT DISTINCT FROM k.PickupDate
+WHERE dates.L IS NOT NULL AND (o.n IS NULL OR g.n IS NULL OR {" OR ".join(f"o.{t} IS DISTINCT FROM g.{t}" for t in _TOTAL_NAMES)})
+"""
+
+# At every pick-up and midnight, all trips of the vendor that are under way are counted.
+PEAK_TRIPS_IN_PROGRESS = f"""
+WITH t AS (SELECT COALESCE(vendorID, 'none at all') AS v, tpepPickupDateTime AS p, tpepDropoffDateTime AS d
+           FROM ({DEDUPLICATED_SILVER}) WHERE tpepDropoffDateTime > tpepPickupDateTime),
+moments AS (SELECT v, p AS m FROM t UNION SELECT v, date_trunc('day', p) FROM t)
+SELECT NULLIF(v, 'none at all') AS VendorID, CAST(m AS DATE) AS PickupDate, trips AS peak_trips, m AS peak_at
+FROM (SELECT moments.v, m, COUNT(*) AS trips FROM moments JOIN t ON t.v = moments.v AND p <= m AND m < d GROUP BY 1, 2)
+QUALIFY row_number() OVER (PARTITION BY v, CAST(m AS DATE) ORDER BY trips DESC, m) = 1
+"""
+
+DOUBLE_CHARGES = f"""
+WITH t AS (SELECT *, TRY_CAST(totalAmount AS DECIMAL(28,10)) AS exact
+           FROM ({silver_select("puLocationId", source="(SELECT DISTINCT * FROM trip_records)")})
+           WHERE paymentType = 'Credit' AND tpepPickupDateTime IS NOT NULL AND tpepDropoffDateTime IS NOT NULL AND exact > 0)
+SELECT a.Id, b.Id AS otherId, a.vendorID, a.puLocationId,
+  CAST(epoch(b.tpepPickupDateTime) - epoch(a.tpepPickupDateTime) AS BIGINT) AS secondsApart, a.totalAmount, b.totalAmount AS otherAmount
+FROM t a JOIN t b ON a.vendorID = b.vendorID AND a.puLocationId = b.puLocationId AND a.Id <> b.Id
+  AND (a.tpepPickupDateTime, a.Id) < (b.tpepPickupDateTime, b.Id)
+  AND b.tpepPickupDateTime <= a.tpepPickupDateTime + INTERVAL 5 MINUTE
+  AND abs(epoch(a.tpepDropoffDateTime) - epoch(b.tpepDropoffDateTime)) <= 300 AND abs(a.exact - b.exact) <= 0.50
+"""
+
+CHAMPIONS_AT_LANDING = """
+SELECT _c0, landedAt, fileName, c.version AS championVersion, c.candidate AS championCandidate, c.r2 AS championR2
+FROM (SELECT *, row_number() OVER () AS n FROM trip_deliveries) d
+LEFT JOIN model_versions c ON c.promoted AND c.registeredAt <= d.landedAt
+QUALIFY row_number() OVER (PARTITION BY n ORDER BY c.registeredAt DESC NULLS LAST, c.version DESC) = 1
+"""

@@ -37,3 +37,9 @@ def champion_history(spark: SparkSession, tables: str) -> DataFrame:
 def experiment_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """Finished trials of every search ranked by test R²."""
     return registry.experiment_leaderboard(_runs(spark, tables))
+
+
+def champion_at_landing(spark: SparkSession, tables: str) -> DataFrame:
+    """For every delivered row, the fare model that was champion when it landed."""
+    deliveries = read_table(spark, tables, "trip_deliveries").select("_c0", "landedAt", "fileName")
+    return registry.champion_at(deliveries, _versions(spark, tables))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions import try_cast
 from strata.functions.amounts import EXACT_SUM_TYPE, finite_decimal_sum
 from strata.functions.parsing import parse_double
-from strata.operators import approx, quality, totals
+from strata.operators import approx, demand, quality, totals
 from strata.operators.conform import card_trips as select_card_trips
 from strata.operators.conform import silver_columns, split_quarantine, to_silver, to_silver_us_times
 from strata.plans.workspace import open_workspace
@@ -204,3 +204,23 @@ def hourly_card_totals(spark: SparkSession, tables: str) -> DataFrame:
 def rolling_vendor_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Card totals per vendor over the 7 days ending at each day with card trips."""
     return totals.rolling_card_totals(_silver(spark, tables))
+
+
+def peak_trips_in_progress(spark: SparkSession, tables: str) -> DataFrame:
+    """The most trips each vendor had in progress at once on each day: the fleet it needed."""
+    return demand.peak_in_progress(to_silver(_landing(spark, tables).distinct()))
+
+
+# The forecast week, and the first pick-ups that count as its history.
+HISTORY_START, FORECAST_WEEK = "2024-01-01 00:00:00", "2024-03-25 00:00:00"
+
+
+def zone_demand_forecast(spark: SparkSession, tables: str, history_start: str = HISTORY_START, week_start: str = FORECAST_WEEK) -> DataFrame:
+    """Hourly pick-ups of every zone in the forecast week, beside what the weeks before let expect."""
+    trips = to_silver(_landing(spark, tables).distinct(), keep=["puLocationId"])
+    return demand.forecast_pickups(trips, history_start, week_start)
+
+
+def double_charged_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of card trips that look like one ride charged twice under different ids."""
+    return quality.double_charges(to_silver(_landing(spark, tables).distinct(), with_id=True, keep=["puLocationId"]))

@@ -63,6 +63,11 @@ CASES = [
     (fare_models.trip_split_labels, sql.SPLIT_LABELLED_FEATURES),
     (layers.managed_table_refresh, sql.FEATURE_ROWS),
     (reports.rolling_vendor_totals, sql.ROLLING_VENDOR_TOTALS),
+    (deliveries.trip_version_history, sql.TRIP_VERSION_SPANS),
+    (deliveries.gold_restatement_log, sql.GOLD_RESTATEMENTS),
+    (reports.peak_trips_in_progress, sql.PEAK_TRIPS_IN_PROGRESS),
+    (reports.double_charged_trips, sql.DOUBLE_CHARGES),
+    (registry.champion_at_landing, sql.CHAMPIONS_AT_LANDING),
 ]
 
 
