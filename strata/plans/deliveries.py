@@ -5,18 +5,7 @@
 skipped, so a rerun adds nothing; a batch becomes visible only when Spark
 commits its write job, so a failed append leaves no rows behind.
 
-**Silver merges.**  The current silver table holds one row per trip id, the
-winning version beside it, and is partitioned into ``buckets`` hash buckets of
-the id.  A merge reads only the buckets its ids fall into, picks the winner per
-id with ``max(version)`` and rewrites just those buckets (dynamic partition
-overwrite).  Merging the same deliveries again, or in another order, gives the
-same table.
-
-**Incremental gold.**  Gold tables store exact aggregate state per key and are
-partitioned by their time bucket.  Before silver is rewritten, the merge records
-each changed trip's old row with sign -1 and new row with +1, aggregated per
-gold key.  Applying that delta rewrites only the touched time partitions; silver
-is never rescanned.
+**Merges** into silver and gold are those of :mod:`strata.plans.trip_store`.
 """
 
 from __future__ import annotations
@@ -24,31 +13,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import trips
-from strata.operators import totals
-from strata.operators.versions import DELIVERY, EXTRACT, VERSION, as_of, gold_restatements, latest, silver_of, version_history, versioned
+from strata.operators.versions import as_of, gold_restatements, version_history
+from strata.plans.trip_store import TripStore
 from strata.plans.workspace import Workspace, open_workspace
 from strata.session import use_utc
-from strata.sources.files import read_table, table_path
+from strata.sources.files import read_table
 from strata.sources.tables import quote_text
 
-BUCKET = "id_bucket"
-APPLIED = "applied_batch"
-GOLD_KEYS = {"day": "PickupDate", "hour": "PickupHour"}
-# Gold state is partitioned by pick-up day for both grains: hour partitions would
-# make many tiny files, while a day holds at most 24 hours of vendor rows.
-GOLD_PARTITION = {"day": "PickupDate", "hour": "pickup_day"}
-
-
-def _partition_value(grain: str):
-    return F.col("PickupDate") if grain == "day" else F.to_date(F.col("PickupHour"))
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -56,13 +32,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _in_days(col, days: list):
-    """``col`` is one of ``days`` (a NULL day matches a NULL value)."""
-    known = [d for d in days if d is not None]
-    cond = col.isin(known) if known else F.lit(False)
-    return cond | col.isNull() if None in days else cond
-
-
 @contextmanager
 def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
     """Overwrites inside replace only the partitions that they write; the caller's setting comes back after."""
@@ -116,175 +85,6 @@ def bronze_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*trips.RAW_COLUMNS, "landedAt", "fileName")
 
 
-# ---------------------------------------------------------------------------
-# Current silver and incremental gold
-
-
-@dataclass
-class TripStore:
-    """Current silver (one row per trip id) and incrementally kept gold tables."""
-
-    spark: SparkSession
-    ws: Workspace
-    buckets: int = 64
-    grains: tuple[str, ...] = ("day", "hour")
-    silver: str = "trips_silver_current"
-    gold: dict = field(default_factory=lambda: {"day": "trips_gold_daily", "hour": "trips_gold_hourly"})
-
-    def table(self, name: str) -> str:
-        return self.ws.table(name)
-
-    def bucket_of(self, col: str = "Id"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def _gold_key(self, grain: str):
-        name, bucket = totals.GRAINS[grain]
-        return [("VendorID", F.col("vendorID")), (name, bucket())]
-
-    # -- creation ---------------------------------------------------------
-
-    def create(self) -> None:
-        """Create the empty silver and gold tables if absent."""
-        silver_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in trips.SILVER_WITH_ID_SCHEMA.fields)
-        raw = ", ".join(f"`{c}`: string" for c in trips.RAW_COLUMNS)
-        version = f"struct<src: int, landedAt: timestamp, fileName: string, raw: struct<{raw}>>"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table(self.silver)} ({silver_cols}, {VERSION} {version}, {BUCKET} int) "
-            f"USING parquet PARTITIONED BY ({BUCKET}) COMMENT {quote_text('Current silver row of each trip id')} "
-            f"LOCATION {quote_text(self.ws.path(self.silver))}"
-        )
-        for grain in self.grains:
-            state = ", ".join(
-                f"`{c}` {totals.STATE_SUM_TYPE if c.endswith('__sum') and c != 'passengers__sum' else 'bigint'}"
-                for c in totals.state_columns()
-            )
-            hour = "PickupHour timestamp, " if grain == "hour" else ""
-            part = GOLD_PARTITION[grain]
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table(self.gold[grain])} (VendorID string, {hour}{state}, {APPLIED} string, {part} date) "
-                f"USING parquet PARTITIONED BY ({part}) COMMENT {quote_text(trips.TABLE_COMMENTS['gold'])} "
-                f"LOCATION {quote_text(self.ws.path(self.gold[grain]))}"
-            )
-
-    def _write_silver(self, versions: DataFrame, few_per_id: bool = False) -> None:
-        """Rewrite the buckets of ``versions`` with the winning version per id; each bucket by one task.
-
-        Raw versions (which may hold many copies of an id) are first reduced per
-        (bucket, id) with map-side partial aggregation, then gathered per bucket.
-        When each side holds at most one row per id (``few_per_id``: stored silver
-        and an already reduced batch), the rows are gathered per bucket first and
-        the winner is picked inside that partitioning, so they shuffle once.
-        """
-        tagged = versions.withColumn(BUCKET, self.bucket_of())
-        if few_per_id:
-            winners = tagged.repartition(BUCKET).groupBy(BUCKET, "Id").agg(F.max(VERSION).alias(VERSION))
-        else:
-            winners = tagged.groupBy(BUCKET, "Id").agg(F.max(VERSION).alias(VERSION)).repartition(BUCKET)
-        rows = silver_of(winners, keep=[VERSION, BUCKET])
-        cols = [f.name for f in trips.SILVER_WITH_ID_SCHEMA.fields] + [VERSION, BUCKET]
-        with _dynamic_overwrite(self.spark):
-            rows.select(*cols).write.insertInto(self.table(self.silver), overwrite=True)
-
-    def _write_gold_state(self, grain: str, state: DataFrame, batch_id: str = "initial") -> None:
-        part = GOLD_PARTITION[grain]
-        hour = ["PickupHour"] if grain == "hour" else []
-        rows = state.withColumn(part, _partition_value(grain)) if grain == "hour" else state
-        rows = rows.withColumn(APPLIED, F.lit(batch_id))
-        rows = rows.select("VendorID", *hour, *totals.state_columns(), APPLIED, part).repartition(part)
-        with _dynamic_overwrite(self.spark):
-            rows.write.insertInto(self.table(self.gold[grain]), overwrite=True)
-
-    def load_extract(self, extract: DataFrame) -> None:
-        """Initial load: the winning extract row per id, and gold state from it."""
-        self.create()
-        self._write_silver(versioned(extract, EXTRACT))
-        current = self.silver_rows()
-        for grain in self.grains:
-            self._write_gold_state(grain, totals.state_of(current, self._gold_key(grain)))
-
-    # -- merging ----------------------------------------------------------
-
-    def merge(self, deliveries: DataFrame, batch_id: str | None = None) -> None:
-        """Merge delivery rows: update matched ids, insert new ids, keep gold in step.
-
-        ``batch_id`` names the batch in this store (a fresh one by default).
-        Calling again with the same id and rows, for example after a failure,
-        changes nothing that the first call already did.
-        """
-        spark = self.spark
-        batch_id = batch_id or uuid.uuid4().hex
-        incoming = latest(versioned(deliveries, DELIVERY))
-        # at most `buckets` values, so collecting them is bounded
-        touched = [r[0] for r in incoming.select(self.bucket_of().alias("b")).distinct().collect()]
-        if not touched:
-            return
-        existing = spark.table(self.table(self.silver)).where(F.col(BUCKET).isin(touched))
-        old = existing.join(incoming.select("Id"), "Id", "left_semi")
-        winners = latest(old.select("Id", VERSION).unionByName(incoming))
-        changed = winners.join(old.select("Id", F.col(VERSION).alias("old_version")), "Id", "left").where(
-            ~F.col("old_version").eqNullSafe(F.col(VERSION))
-        )
-        # Record the gold deltas before silver changes, since they need the old rows.
-        # A replay of the same batch id finds its complete log and keeps it.
-        pending = [g for g in self.grains if not path_exists(spark, f"{self._log_path(batch_id, g)}/_SUCCESS")]
-        if pending:
-            # only changed trips: reused by every grain, so computed once
-            changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
-            new_rows = silver_of(changed.select("Id", VERSION))
-            old_rows = old.join(changed.select("Id"), "Id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                for grain in pending:
-                    keys = self._gold_key(grain)
-                    delta = totals.state_of(new_rows, keys, +1).unionByName(totals.state_of(old_rows, keys, -1))
-                    delta = totals.combine_states(delta, [name for name, _ in keys])
-                    delta.write.mode("overwrite").parquet(self._log_path(batch_id, grain))
-            finally:
-                changed.unpersist()
-                old_rows.unpersist()
-        # stored silver and the reduced batch hold at most one row per id each
-        self._write_silver(existing.select("Id", VERSION).unionByName(incoming), few_per_id=True)
-        for grain in self.grains:
-            self._apply_gold_delta(grain, spark.read.parquet(self._log_path(batch_id, grain)), batch_id)
-
-    def _log_path(self, batch_id: str, grain: str) -> str:
-        return self.ws.path(f"_merge_log/{batch_id}/{grain}")
-
-    def _apply_gold_delta(self, grain: str, delta: DataFrame, batch_id: str) -> None:
-        """Add a batch's delta to the touched days; days already stamped with the batch are skipped.
-
-        Every rewritten day carries the batch id, so replaying a batch after a
-        failure part-way through the rewrite applies its delta exactly once per day.
-        """
-        key, part = GOLD_KEYS[grain], GOLD_PARTITION[grain]
-        gold = self.spark.table(self.table(self.gold[grain]))
-        # one value per touched pick-up day of the batch
-        done = {r[0] for r in gold.where(F.col(APPLIED) == F.lit(batch_id)).select(part).distinct().collect()}
-        days = [r[0] for r in delta.select(_partition_value(grain).alias("d")).distinct().collect()]
-        days = [d for d in days if d not in done]
-        if not days:
-            return
-        delta = delta.where(_in_days(_partition_value(grain), days))
-        current = gold.where(_in_days(F.col(part), days))
-        merged = totals.combine_states(
-            current.select("VendorID", key, *totals.state_columns()).unionByName(
-                delta.select("VendorID", key, *totals.state_columns())
-            ),
-            ["VendorID", key],
-        )
-        self._write_gold_state(grain, merged, batch_id)
-
-    # -- reading ----------------------------------------------------------
-
-    def silver_rows(self) -> DataFrame:
-        """Current silver with row id: one row per trip id."""
-        return self.spark.table(self.table(self.silver)).select(*[f.name for f in trips.SILVER_WITH_ID_SCHEMA.fields])
-
-    def gold_rows(self, grain: str) -> DataFrame:
-        """Gold of the grain, from the stored state."""
-        state = self.spark.table(self.table(self.gold[grain]))
-        return totals.gold_from_state(state, ["VendorID", GOLD_KEYS[grain]])
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -305,24 +105,9 @@ def bronze_append_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     return bronze_rows(spark, table)
 
 
-# Aim for buckets of about this many bytes of landing text, so that a merge that
-# touches one bucket rewrites a bounded amount of silver.
-BUCKET_TARGET_BYTES = 256 * 1024 * 1024
-MIN_BUCKETS = 8
-
-
-def bucket_count(spark: SparkSession, path: str) -> int:
-    """Buckets for a silver store built from the files at ``path`` (sized by bytes on storage)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
-    return max(MIN_BUCKETS, -(-size // BUCKET_TARGET_BYTES))
-
-
 def _merged_store(spark: SparkSession, tables: str, name: str, grains: tuple[str, ...]) -> TripStore:
     extract, deliveries = _tables(spark, tables)
-    buckets = bucket_count(spark, table_path(tables, "trip_records"))
-    store = TripStore(spark, open_workspace(spark, name), buckets=buckets, grains=grains)
+    store = TripStore(spark, open_workspace(spark, name), grains)
     store.load_extract(extract)
     store.merge(deliveries)
     return store
@@ -343,6 +128,11 @@ def gold_hourly_after_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return _merged_store(spark, tables, "gold_hourly_after_upsert", ("hour",)).gold_rows("hour")
 
 
+def gold_monthly_after_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly gold kept up to date through the merge of all deliveries."""
+    return _merged_store(spark, tables, "gold_monthly_after_upsert", ("month",)).gold_rows("month")
+
+
 AS_OF_CUTOFF = "2024-02-15 00:00:00"
 
 

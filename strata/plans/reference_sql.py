@@ -397,6 +397,12 @@ DAILY_TOTALS_AFTER_UPSERT = card_totals_sql(UPSERTED_SILVER_WITH_ID_ROWS, DAY, "
 
 HOURLY_TOTALS_AFTER_UPSERT = card_totals_sql(UPSERTED_SILVER_WITH_ID_ROWS, HOUR, "PickupHour")
 
+MONTHLY_TOTALS_AFTER_UPSERT = f"""
+SELECT vendorID AS VendorID, CAST(date_trunc('month', tpepPickupDateTime) AS DATE) AS PickupMonth, COUNT(*) AS trips,
+  {TOTALS_18}
+FROM ({UPSERTED_SILVER_WITH_ID_ROWS}) WHERE paymentType = 'Credit' GROUP BY 1, 2
+"""
+
 BRONZE_WITH_DELIVERIES = f"""
 SELECT {_LANDING_COLUMNS}, CAST(NULL AS TIMESTAMPTZ) AS landedAt, CAST(NULL AS VARCHAR) AS fileName FROM trip_records
 UNION ALL

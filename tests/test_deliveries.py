@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from strata.plans.deliveries import TripStore, append_files, bronze_rows, bronze_with_deliveries
+from strata.plans.deliveries import append_files, bronze_rows, bronze_with_deliveries
+from strata.plans.trip_store import TripStore
 from strata.plans.workspace import open_workspace
 from strata.sources.files import read_table
 from tests.compare import normalize, spark_rows
@@ -29,12 +31,12 @@ def test_merge_in_any_batch_order_and_rerun_gives_same_tables(spark):
     first = deliveries.where(F.abs(F.hash("fileName")) % 2 == 0)
     second = deliveries.where(F.abs(F.hash("fileName")) % 2 == 1)
 
-    one_batch = TripStore(spark, open_workspace(spark, "merge_one_batch"), buckets=8)
+    one_batch = TripStore(spark, open_workspace(spark, "merge_one_batch"))
     one_batch.load_extract(extract)
     one_batch.merge(deliveries)
     expected = _snapshot(one_batch)
 
-    reordered = TripStore(spark, open_workspace(spark, "merge_reordered"), buckets=8)
+    reordered = TripStore(spark, open_workspace(spark, "merge_reordered"))
     reordered.load_extract(extract)
     reordered.merge(second)
     reordered.merge(first)
@@ -46,7 +48,7 @@ def test_merge_in_any_batch_order_and_rerun_gives_same_tables(spark):
 
 def test_silver_holds_one_row_per_trip_id(spark):
     extract, deliveries = _inputs(spark)
-    store = TripStore(spark, open_workspace(spark, "merge_unique"), buckets=4, grains=())
+    store = TripStore(spark, open_workspace(spark, "merge_unique"), grains=())
     store.load_extract(extract)
     store.merge(deliveries)
     silver = store.silver_rows()
@@ -68,7 +70,7 @@ def test_appending_loaded_files_again_adds_nothing(spark):
 
 def test_replaying_a_batch_id_changes_nothing(spark):
     extract, deliveries = _inputs(spark)
-    store = TripStore(spark, open_workspace(spark, "merge_replay"), buckets=8)
+    store = TripStore(spark, open_workspace(spark, "merge_replay"))
     store.load_extract(extract)
     store.merge(deliveries, batch_id="delivery-batch-1")
     once = _snapshot(store)
@@ -76,10 +78,49 @@ def test_replaying_a_batch_id_changes_nothing(spark):
     assert _snapshot(store) == once
 
 
-def test_bucket_count_is_sized_from_input_bytes(spark):
-    from strata.plans.deliveries import BUCKET_TARGET_BYTES, MIN_BUCKETS, bucket_count
-    from strata.sources.files import table_path
+def _folders(store: TripStore) -> dict[str, str]:
+    return {r["day"]: r["folder"] for r in store.committed().where("dataset = 'silver'").collect()}
 
-    small = bucket_count(spark, table_path(tables_dir("odd"), "trip_records"))
-    assert small == MIN_BUCKETS
-    assert BUCKET_TARGET_BYTES > 0
+
+def _corrected(rows, pickup: str, landed: str):
+    """The rows as a later delivery that moves every trip to another pick-up."""
+    moved = rows.withColumn("tpepPickupDateTime", F.lit(pickup)).withColumn("landedAt", F.lit(landed).cast("timestamp"))
+    return moved.withColumn("fileName", F.lit("landing/correction.csv"))
+
+
+def test_merge_rewrites_only_the_days_that_it_touches(spark):
+    extract, _ = _inputs(spark)
+    store = TripStore(spark, open_workspace(spark, "merge_days"))
+    store.load_extract(extract)
+    before, gold = _folders(store), {(r["VendorID"], r["PickupDate"]): r for r in store.gold_rows("day").collect()}
+    trip = store.silver_rows().where("tpepPickupDateTime >= '2024-02-05' and tpepPickupDateTime < '2024-02-06'").select("Id").limit(1).first()
+    one = extract.where(F.col("_c0") == trip["Id"]).dropDuplicates(["_c0"])
+    store.merge(_corrected(one, "2024-03-01 10:00:00", "2024-03-02 00:00:00"))
+
+    after = _folders(store)
+    assert {day for day in after if after[day] != before[day]} == {"2024-02-05", "2024-03-01"}
+    changed = {key for key, r in {(r["VendorID"], r["PickupDate"]): r for r in store.gold_rows("day").collect()}.items() if gold.get(key) != r}
+    assert {str(day) for _, day in changed} <= {"2024-02-05", "2024-03-01"}
+    (delta,) = [r["folder"] for r in store.committed().where("dataset = 'day' and batch <> 'extract'").collect()]
+    assert spark.read.parquet(delta).count() <= 2
+
+
+@pytest.mark.parametrize("step", ["_write_silver", "_gold_keys", "_commit"])
+def test_stopped_merge_changes_nothing_and_can_be_repeated(spark, monkeypatch, step):
+    extract, deliveries = _inputs(spark)
+    some_days = F.col("tpepPickupDateTime").like("2024-02-0%") | F.col("tpepPickupDateTime").isNull()
+    extract, deliveries = extract.where(some_days), deliveries.where(some_days)
+    whole = TripStore(spark, open_workspace(spark, "merge_whole"))
+    whole.load_extract(extract)
+    before = _snapshot(whole)
+    whole.merge(deliveries, "batch")
+
+    stopped = TripStore(spark, open_workspace(spark, "merge_stopped"))
+    stopped.load_extract(extract)
+    with monkeypatch.context() as patched:
+        patched.setattr(TripStore, step, lambda *args: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            stopped.merge(deliveries, "batch")
+    assert _snapshot(stopped) == before
+    stopped.merge(deliveries, "batch")
+    assert _snapshot(stopped) == _snapshot(whole) != before

@@ -58,6 +58,7 @@ CASES = [
     (deliveries.silver_upsert_deliveries, sql.UPSERTED_SILVER_WITH_ID_ROWS),
     (deliveries.gold_daily_after_upsert, sql.DAILY_TOTALS_AFTER_UPSERT),
     (deliveries.gold_hourly_after_upsert, sql.HOURLY_TOTALS_AFTER_UPSERT),
+    (deliveries.gold_monthly_after_upsert, sql.MONTHLY_TOTALS_AFTER_UPSERT),
     (deliveries.silver_as_of, sql.SILVER_AS_OF_ROWS),
     (fare_models.feature_table_build, sql.FEATURE_ROWS),
     (fare_models.trip_split_labels, sql.SPLIT_LABELLED_FEATURES),
