@@ -1,33 +1,49 @@
-"""Toxicity scores from two class-conditional Kneser-Ney word models.
+"""Toxicity scores from two class-conditional Kneser-Ney models.
 
-One model is counted on toxic and one on ordinary labelled documents.  Both back off
-to the same continuation counts, so an expression that is rare in either class is
-equally likely under both and says nothing.  A document's score is the excess of its
-toxic over its ordinary log-likelihood, per word.
+One model is counted on toxic and one on ordinary labelled documents.  Each gives the
+probability of a word after the word before it.  Pairs that are rare in a class fall back
+to the class's words, and rare words to counts that both classes share, so what is rare
+in either is about equally likely under both.
+
+A count is the number of different words seen before a word or pair, not the number of
+occurrences: a passage copied into many documents says no more than one of them.
+
+Texts are compared passage by passage: a document is as toxic as the passage whose toxic
+log-likelihood exceeds its ordinary one the most, per word.  Long documents would drown a
+few insults otherwise.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.sizes import broadcast_if_small
 from strata.sources.files import read_table
 
-# Absolute discount taken from every class count and given to the shared backoff.
-DISCOUNT = 2.0
-# Log-likelihood ratio (nats) below which a word is no evidence.
-MARGIN = 1.0
+# Absolute discount taken from every count and given to the level below.
+DISCOUNT = 4.0
+PASSAGE_WORDS = 4
 HELD_OUT_FOLDS = 5
+# Contexts are counted in 64 bits.  Nearly full masks tell no more, and occurrences count instead.
+FULL_MASK = 56
+# Entries of a model that every worker may hold (16 bytes each).
+HELD_ENTRIES = 4_000_000
+# The threshold is searched in steps of this size.
+STEP = 0.05
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``words`` holds ``word, excess`` for the telling words; a document at ``threshold`` scores 0.5."""
+    """``entries`` holds ``key, ratio`` (nats per word) for pairs and words with evidence; ``default`` is for all others."""
 
-    words: DataFrame
+    entries: DataFrame
+    default: float
     threshold: float
 
 
@@ -36,87 +52,157 @@ def words_of(text: str | Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), "")
 
 
-def _continuations(rows: DataFrame, telling: DataFrame) -> tuple[DataFrame, float]:
-    """About how many different words precede each telling word, and how many word pairs there are.
+def _keys(text: str) -> Column:
+    return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
-    One pass: the pairs of all other words are sketched together under a null word.
-    """
-    before = F.concat(F.array(F.lit("")), "words")
-    pairs = rows.select(F.explode(F.arrays_zip(F.col("words").alias("word"), before.alias("before"))).alias("pair")).select("pair.word", "pair.before")
-    known = telling.select("word", F.col("word").alias("telling"))
-    sketch = F.approx_count_distinct(F.xxhash64("before", "word")).alias("continuations")
-    counts = pairs.filter("word is not null").join(known, "word", "left").groupBy(F.col("telling").alias("word")).agg(sketch).checkpoint()
-    return counts, float(counts.agg(F.sum("continuations")).first()[0])
 
+def _pair_key(before: Column, word: Column) -> Column:
+    return F.xxhash64(before, word)
+
+
+def _counted(rows: DataFrame, keys: list[str], context: str) -> DataFrame:
+    """Per key and class: occurrences (``seen``) and the number of different contexts (``bad``, ``good``, ``shared``)."""
+    bit = F.expr(f"shiftleft(1L, cast(pmod({context}, 64) as int))")
+    nothing, toxic = F.lit(0).cast("long"), F.col("toxic") == 1
+    masks = [F.bit_or(F.when(toxic, bit).otherwise(nothing)).alias("bad_mask"), F.bit_or(F.when(toxic, nothing).otherwise(bit)).alias("good_mask")]
+    seen = [F.sum("toxic").alias("bad_seen"), F.sum(1 - F.col("toxic")).alias("good_seen")]
+
+    def contexts(mask: Column, occurrences: Column) -> Column:
+        bits = F.bit_count(mask)
+        return F.when(bits < FULL_MASK, F.least(occurrences, -64 * F.log(1 - bits / 64))).otherwise(occurrences).cast("double")
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel | None:
+    both = F.col("bad_mask").bitwiseOR(F.col("good_mask")), F.col("bad_seen") + F.col("good_seen")
+    counts = [contexts(F.col(f"{c}_mask"), F.col(f"{c}_seen")).alias(c) for c in ("bad", "good")]
+    return rows.groupBy(*keys).agg(*masks, *seen).select(*keys, "bad_seen", "good_seen", *counts, contexts(*both).alias("shared"))
+
+
+def _beyond(count: Column) -> Column:
+    return F.greatest(count - DISCOUNT, F.lit(0.0))
+
+
+def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel | None:
     """Count both models over all ``labelled`` rows and choose the decision threshold.
 
-    The class counts are numbers of documents that use a word, so one document that
-    repeats a word thousands of times counts once.  The threshold is the one with the
-    best F1 over the training rows, each scored as if its own counts had been left out.
-    Rows without a label are ignored.  None if either class is missing.
+    The threshold is the one with the best F1 over the training rows, each scored as if
+    its own counts had been left out.  Rows without a label are ignored.  None if either
+    class is missing.
     """
-    rows = labelled.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("row"), F.col(label_col).alias("toxic"), words_of(text_col).alias("words"))
-    used = rows.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
-    counts = used.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).checkpoint()
-    below = [F.sum(F.least(F.col(c), F.lit(DISCOUNT))) for c in ("bad", "good")]
-    bad_total, good_total, bad_mass, good_mass = counts.agg(F.sum("bad"), F.sum("good"), *below).first()
+    rows = labelled.filter(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("int").alias("toxic"), _keys(text_col).alias("word"))
+    start = F.array(F.lit(0).cast("long"))
+    shifted = rows.select("toxic", F.inline(F.arrays_zip("word", F.concat(start, "word").alias("before"), F.concat(start, start, "word").alias("earlier"))))
+    tokens = shifted.filter("word is not null")
+
+    words = _counted(tokens, ["word"], "before").checkpoint()
+    below = [F.sum(F.least(c, F.lit(DISCOUNT))) for c in ("bad", "good")]
+    bad_total, good_total, shared_total, bad_mass, good_mass = words.agg(F.sum("bad"), F.sum("good"), F.sum("shared"), *below).first()
     if not bad_total or not good_total:
         return None
 
-    telling = broadcast_if_small(counts.filter((F.col("bad") > DISCOUNT) & (F.col("bad") / bad_total > F.col("good") / good_total)))
-    continuations, pairs = _continuations(rows, telling)
-    shared = F.col("continuations") / F.lit(pairs)
-
     def likelihood(count: Column, total: float, mass: float) -> Column:
-        return (F.greatest(count - DISCOUNT, F.lit(0.0)) + mass * shared) / total
-
-    def excess(bad: Column, good: Column) -> Column:
-        ratio = F.log(likelihood(bad, bad_total, bad_mass) / likelihood(good, good_total, good_mass))
-        return F.greatest(ratio - MARGIN, F.lit(0.0))
+        return (_beyond(count) + mass * F.col("shared") / shared_total) / total
 
     bad, good = F.col("bad"), F.col("good")
-    weighed = telling.join(continuations, "word").select(
-        "word", excess(bad, good).alias("excess"), excess(bad - 1, good).alias("excess_if_bad"), excess(bad, F.greatest(good - 1, F.lit(0))).alias("excess_if_good")
-    )
-    words = broadcast_if_small(weighed)
-    own = F.when(F.col("toxic") == 1, F.col("excess_if_bad")).otherwise(F.col("excess_if_good"))
-    hits = rows.select("row", "toxic", F.size("words").alias("n"), F.explode("words").alias("word")).join(words, "word")
-    scored = hits.groupBy("row").agg(F.first("toxic").alias("toxic"), F.sum(own / F.col("n")).alias("per_word"))
-    # Equal steps of the logarithm keep what reaches the driver to a few hundred rows.
-    step = F.round(F.log("per_word") * 20).cast("int")
-    tally = scored.groupBy(step.alias("step")).agg(F.sum("toxic").alias("bad"), F.count("*").alias("rows")).collect()
-    positives = rows.agg(F.sum("toxic")).first()[0]
-    return ToxicityModel(words.select("word", "excess"), _best_threshold(tally, positives))
-
-
-def _best_threshold(tally: list, positives: int) -> float:
-    """The score from which calling documents toxic gives the best F1; documents without a telling word are never called."""
-    best, threshold, hits, called = 0.0, 1.0, 0, 0
-    steps = sorted((r for r in tally if r["step"] is not None), key=lambda r: -r["step"])
-    for i, r in enumerate(steps):
+    own = [("", 0, 0), ("_if_bad", 1, 0), ("_if_good", 0, 1)]  # counts to leave out
+    chances = [c for name, b, g in own for c in (likelihood(bad - b, bad_total, bad_mass).alias(f"bad{name}"), likelihood(good - g, good_total, good_mass).alias(f"good{name}"))]
+    evidence = (bad > DISCOUNT) | (good > DISCOUNT)
+    likely = words.select("word", *chances)
+    ratios = lambda top, bottom: [F.log(top(name, b) / bottom(name, g)).alias(f"ratio{name}") for name, b, g in own]
+    of_words = words.filter(evidence).select("word").join(likely, "word").select(F.col("word").alias("key"), *ratios(lambda n, _: F.col(f"bad{n}"), lambda n, _: F.col(f"good{n}")))
+
+    pairs = _counted(tokens, ["before", "word"], "earlier").filter(evidence).select("before", "word", bad.alias("pair_bad"), good.alias("pair_good")).checkpoint()
+    # What the pairs of a word leave over is the share of its shorter context, alike in both classes.
+    taken = pairs.groupBy("before").agg(F.sum(_beyond(F.col("pair_bad")) + _beyond(F.col("pair_good"))).alias("taken"))
+    contexts = words.select(F.col("word").alias("before"), "bad_seen", "good_seen").join(taken, "before")
+    left = F.greatest(1 - F.col("taken") / (F.col("bad_seen") + F.col("good_seen")), F.lit(0.01))
+    after = lambda c: lambda name, out: _beyond(F.col(f"pair_{c}") - out) / F.greatest(f"{c}_seen", F.lit(1)) + left * F.col(f"{c}{name}")
+    of_pairs = pairs.join(contexts, "before").join(likely, "word").select(_pair_key(F.col("before"), F.col("word")).alias("key"), *ratios(after("bad"), after("good")))
+
+    entries = of_words.union(of_pairs).checkpoint()
+    default = float(np.log(bad_mass / bad_total) - np.log(good_mass / good_total))
+    marked = labelled.filter(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"))
+    scored = [_excess(marked.filter(F.col("label") == c), entries.select("key", F.col(f"ratio_if_{n}").alias("ratio")), default, "text") for c, n in ((0, "good"), (1, "bad"))]
+    # Equal steps keep what reaches the driver to a few hundred rows.
+    tally = scored[0].union(scored[1]).groupBy(F.floor(F.col("excess") / STEP).alias("step")).agg(F.sum("label").alias("bad"), F.count("*").alias("rows"))
+    return ToxicityModel(entries.select("key", "ratio"), default, _best_threshold(tally.filter("step is not null").collect()))
+
+
+def _best_threshold(tally: list) -> float:
+    """The excess from which calling documents toxic gives the best F1, halfway to the next lower one that occurs."""
+    best, threshold, hits, called = 0.0, float("inf"), 0, 0
+    positives, steps = sum(r["bad"] for r in tally), sorted(tally, key=lambda r: -r["step"])
+    for r, lower in zip(steps, [*steps[1:], steps[-1]], strict=True):
         hits, called = hits + r["bad"], called + r["rows"]
-        f1 = 2 * hits / (called + positives)
-        if f1 > best:
-            lower = steps[i + 1]["step"] if i + 1 < len(steps) else r["step"] - 10
-            best, threshold = f1, 2.718281828459045 ** ((r["step"] + max(lower, r["step"] - 10)) / 40)
+        if 2 * hits / (called + positives) > best:
+            best, threshold = 2 * hits / (called + positives), (r["step"] + lower["step"] + 1) / 2 * STEP
     return threshold
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, score`` for every document: 0 without evidence, 0.5 at the threshold, below 1 always.
+def _excess(docs: DataFrame, entries: DataFrame, default: float, text_col: str) -> DataFrame:
+    """``docs`` with ``excess`` in place of the text: that of the most toxic passage, null without words."""
+    if entries.count() <= HELD_ENTRIES:
+        return _excess_in_tasks(docs, entries, default, text_col)
+    return _excess_by_joins(docs, entries, default, text_col)
+
+
+def _hashed(docs: DataFrame, text_col: str) -> DataFrame:
+    """Word and pair keys of every document in place of its text."""
+    words = docs.withColumn("_words", _keys(text_col)).drop(text_col)
+    return words.withColumn("_pairs", F.zip_with(F.concat(F.array(F.lit(0).cast("long")), F.col("_words")), "_words", lambda v, w: _pair_key(v, w)))
+
+
+def _excess_in_tasks(docs: DataFrame, entries: DataFrame, default: float, text_col: str) -> DataFrame:
+    """Every task looks the words up in the whole model; nothing is shuffled."""
+    held = entries.orderBy("key").toArrow()
+    keys, ratios = (held.column(c).to_numpy() for c in ("key", "ratio"))
+    model = docs.sparkSession.sparkContext.broadcast((np.append(keys, np.iinfo(np.int64).max), np.append(ratios, default)))
+    kept = [c for c in docs.columns if c != text_col]
+    schema = docs.select(*kept).schema.add("excess", "double")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = model.value
+
+        def found(wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+            place = np.searchsorted(known, wanted)
+            return np.where(known[place] == wanted, values[place], otherwise)
+
+        for batch in batches:
+            words, pairs = batch.column(len(kept)), batch.column(len(kept) + 1)
+            sizes, excess = pa.compute.list_value_length(words).to_numpy(zero_copy_only=False), np.full(len(words), np.nan)
+            flat, flat_pairs = words.flatten().to_numpy(), pairs.flatten().to_numpy()
+            stops = np.cumsum(sizes)
+            for i in np.flatnonzero(sizes):
+                own = slice(stops[i] - sizes[i], stops[i])
+                pair_keys = flat_pairs[stops[i] - sizes[i] + i : stops[i] + i]  # one more entry per document
+                ratio = found(pair_keys, found(flat[own], default))
+                starts = np.arange(0, max(sizes[i] // PASSAGE_WORDS, 1)) * PASSAGE_WORDS
+                excess[i] = (np.add.reduceat(ratio, starts) / np.diff(np.append(starts, sizes[i]))).max()
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(excess, from_pandas=True)], names=schema.names)
+
+    return _hashed(docs, text_col).select(*kept, "_words", "_pairs").mapInArrow(score, schema)
+
+
+def _excess_by_joins(docs: DataFrame, entries: DataFrame, default: float, text_col: str) -> DataFrame:
+    """The same by joining every word with the model, for models that no task should hold."""
+    rows = _hashed(docs, text_col).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    words = rows.select("_row", F.size("_words").alias("n"), F.posexplode(F.arrays_zip("_words", "_pairs")).alias("at", "key")).filter("at < n")
+    named = lambda name: entries.select(F.col("key").alias(f"{name}_key"), F.col("ratio").alias(name))
+    joined = words.join(named("pair"), F.col("key._pairs") == F.col("pair_key"), "left").join(named("word"), F.col("key._words") == F.col("word_key"), "left")
+    passage = F.least(F.floor(F.col("at") / PASSAGE_WORDS), F.greatest(F.floor(F.col("n") / PASSAGE_WORDS) - 1, F.lit(0)))
+    means = joined.groupBy("_row", passage.alias("passage")).agg(F.avg(F.coalesce("pair", "word", F.lit(default))).alias("mean"))
+    return rows.drop("_words", "_pairs").join(means.groupBy("_row").agg(F.max("mean").alias("excess")), "_row", "left").drop("_row")
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:
+    """``docs`` with a ``score`` in place of the text: from 0 to 1, and 0.5 at the threshold.
 
-    Null and empty texts, and every text if there is no model, score 0.  Rows that
-    repeat an id get one score, from the sum of their texts' evidence.
+    Null and empty texts, and every text if there is no model, score 0.  Each row has its
+    own score, also where ids repeat or are missing.
     """
-    ids = docs.select(id_col)
     if model is None:
-        return ids.distinct().withColumn("score", F.lit(0.0))
-    words = docs.select(id_col, words_of(text_col).alias("_words")).select(id_col, F.size("_words").alias("_n"), F.explode("_words").alias("word"))
-    hits = words.join(model.words, "word").groupBy(id_col).agg(F.sum(F.col("excess") / F.col("_n")).alias("_per_word"))
-    per_word = F.coalesce("_per_word", F.lit(0.0))
-    return ids.distinct().join(hits, id_col, "left").select(id_col, (per_word / (per_word + model.threshold)).alias("score"))
+        return docs.drop(text_col).withColumn("score", F.lit(0.0))
+    excess = _excess(docs, model.entries, model.default, text_col)
+    score = 1 / (1 + F.exp(F.lit(model.threshold) - F.col("excess")))
+    return excess.withColumn("score", F.coalesce(score, F.lit(0.0))).drop("excess")
 
 
 def fold(id_col: str = "doc_id") -> Column:
@@ -139,5 +225,6 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that the model does not call toxic, unchanged."""
-    rejected = score_toxicity(docs, model_from_tables(spark, docs, tables)).filter("score >= 0.5").select("doc_id")
-    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti")
+    columns = docs.withColumn("_text", F.col("text"))
+    scored = score_toxicity(columns, model_from_tables(spark, docs, tables), "_text")
+    return scored.filter("score < 0.5").select(*docs.columns)

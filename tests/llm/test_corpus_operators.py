@@ -133,7 +133,7 @@ def test_toxic_words_are_learned_and_labels_need_both_classes(spark):
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(labelled.filter("doc_id < 300"))
-    scores = dict(toxicity.score_toxicity(labelled, model).collect())
+    scores = dict(toxicity.score_toxicity(labelled, model).select("doc_id", "score").collect())
     assert all((scores[i] >= 0.5) == bool(y) for i, _, y in rows if i >= 300)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "Blorg!")], "doc_id long, text string")
     found = dict(toxicity.score_toxicity(odd, model).collect())
