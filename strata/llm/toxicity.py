@@ -53,11 +53,8 @@ def words_of(text: str | Column) -> Column:
 
 
 def _keys(text: str) -> Column:
-    return F.transform(words_of(text), lambda w: F.xxhash64(w))
-
-
-def _pair_key(before: Column, word: Column) -> Column:
-    return F.xxhash64(before, word)
+    """Words as numbers of 32 bits and never 0, so that a pair fits one key and a word is no pair."""
+    return F.transform(words_of(text), lambda w: F.pmod(F.xxhash64(w), F.lit(2**32 - 1)) + 1)
 
 
 def _counted(rows: DataFrame, keys: list[str], context: str) -> DataFrame:
@@ -115,7 +112,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     contexts = words.select(F.col("word").alias("before"), "bad_seen", "good_seen").join(taken, "before")
     left = F.greatest(1 - F.col("taken") / (F.col("bad_seen") + F.col("good_seen")), F.lit(0.01))
     after = lambda c: lambda name, out: _beyond(F.col(f"pair_{c}") - out) / F.greatest(f"{c}_seen", F.lit(1)) + left * F.col(f"{c}{name}")
-    of_pairs = pairs.join(contexts, "before").join(likely, "word").select(_pair_key(F.col("before"), F.col("word")).alias("key"), *ratios(after("bad"), after("good")))
+    of_pairs = pairs.join(contexts, "before").join(likely, "word").select(F.shiftleft("before", 32).bitwiseOR(F.col("word")).alias("key"), *ratios(after("bad"), after("good")))
 
     entries = of_words.union(of_pairs).checkpoint()
     default = float(np.log(bad_mass / bad_total) - np.log(good_mass / good_total))
@@ -144,12 +141,6 @@ def _excess(docs: DataFrame, entries: DataFrame, default: float, text_col: str)
     return _excess_by_joins(docs, entries, default, text_col)
 
 
-def _hashed(docs: DataFrame, text_col: str) -> DataFrame:
-    """Word and pair keys of every document in place of its text."""
-    words = docs.withColumn("_words", _keys(text_col)).drop(text_col)
-    return words.withColumn("_pairs", F.zip_with(F.concat(F.array(F.lit(0).cast("long")), F.col("_words")), "_words", lambda v, w: _pair_key(v, w)))
-
-
 def _excess_in_tasks(docs: DataFrame, entries: DataFrame, default: float, text_col: str) -> DataFrame:
     """Every task looks the words up in the whole model; nothing is shuffled."""
     held = entries.orderBy("key").toArrow()
@@ -166,30 +157,29 @@ def _excess_in_tasks(docs: DataFrame, entries: DataFrame, default: float, text_c
             return np.where(known[place] == wanted, values[place], otherwise)
 
         for batch in batches:
-            words, pairs = batch.column(len(kept)), batch.column(len(kept) + 1)
+            words = batch.column(len(kept))
             sizes, excess = pa.compute.list_value_length(words).to_numpy(zero_copy_only=False), np.full(len(words), np.nan)
-            flat, flat_pairs = words.flatten().to_numpy(), pairs.flatten().to_numpy()
-            stops = np.cumsum(sizes)
+            flat, stops = words.flatten().to_numpy(), np.cumsum(sizes)
             for i in np.flatnonzero(sizes):
-                own = slice(stops[i] - sizes[i], stops[i])
-                pair_keys = flat_pairs[stops[i] - sizes[i] + i : stops[i] + i]  # one more entry per document
-                ratio = found(pair_keys, found(flat[own], default))
+                own = flat[stops[i] - sizes[i] : stops[i]]
+                ratio = found(np.append(0, own[:-1]) << 32 | own, found(own, default))
                 starts = np.arange(0, max(sizes[i] // PASSAGE_WORDS, 1)) * PASSAGE_WORDS
                 excess[i] = (np.add.reduceat(ratio, starts) / np.diff(np.append(starts, sizes[i]))).max()
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(excess, from_pandas=True)], names=schema.names)
 
-    return _hashed(docs, text_col).select(*kept, "_words", "_pairs").mapInArrow(score, schema)
+    return docs.select(*kept, _keys(text_col).alias("_words")).mapInArrow(score, schema)
 
 
 def _excess_by_joins(docs: DataFrame, entries: DataFrame, default: float, text_col: str) -> DataFrame:
     """The same by joining every word with the model, for models that no task should hold."""
-    rows = _hashed(docs, text_col).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    words = rows.select("_row", F.size("_words").alias("n"), F.posexplode(F.arrays_zip("_words", "_pairs")).alias("at", "key")).filter("at < n")
+    rows = docs.withColumns({"_words": _keys(text_col), "_row": F.monotonically_increasing_id()}).drop(text_col).checkpoint()
+    both = F.arrays_zip("_words", F.concat(F.array(F.lit(0).cast("long")), "_words").alias("before"))
+    words = rows.select("_row", F.size("_words").alias("n"), F.posexplode(both).alias("at", "key")).filter("at < n")
     named = lambda name: entries.select(F.col("key").alias(f"{name}_key"), F.col("ratio").alias(name))
-    joined = words.join(named("pair"), F.col("key._pairs") == F.col("pair_key"), "left").join(named("word"), F.col("key._words") == F.col("word_key"), "left")
+    joined = words.join(named("pair"), F.shiftleft("key.before", 32).bitwiseOR(F.col("key._words")) == F.col("pair_key"), "left").join(named("word"), F.col("key._words") == F.col("word_key"), "left")
     passage = F.least(F.floor(F.col("at") / PASSAGE_WORDS), F.greatest(F.floor(F.col("n") / PASSAGE_WORDS) - 1, F.lit(0)))
     means = joined.groupBy("_row", passage.alias("passage")).agg(F.avg(F.coalesce("pair", "word", F.lit(default))).alias("mean"))
-    return rows.drop("_words", "_pairs").join(means.groupBy("_row").agg(F.max("mean").alias("excess")), "_row", "left").drop("_row")
+    return rows.drop("_words").join(means.groupBy("_row").agg(F.max("mean").alias("excess")), "_row", "left").drop("_row")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:

@@ -45,7 +45,8 @@ class PlainModel:
     @staticmethod
     def _contexts(seen: Counter) -> float:
         """The number of different contexts, estimated from 64 bits as long as they are not nearly full."""
-        bits = len({xxhash.xxh64_intdigest(c.encode(), seed=42) % 64 if c else 0 for c in seen})
+        number = lambda word: (xxhash.xxh64_intdigest(word.encode(), seed=42) + 2**63) % 2**64 - 2**63  # signed
+        bits = len({(number(c) % (2**32 - 1) + 1) % 64 if c else 0 for c in seen})
         return min(seen.total(), -64 * math.log(1 - bits / 64)) if bits < 56 else seen.total()
 
     def _counts(self, tables: dict) -> tuple[dict, dict]:
