@@ -30,8 +30,8 @@ from strata.sources.files import read_table
 DISCOUNT = 4.0
 PASSAGE_WORDS = 4
 HELD_OUT_FOLDS = 5
-# Contexts are counted in 64 bits.  Nearly full masks tell no more, and occurrences count instead.
-FULL_MASK = 56
+# Contexts are counted in 32 bits per class.  Nearly full masks tell no more, and occurrences count instead.
+CONTEXT_BITS, FULL_MASK = 32, 28
 # Entries of a model that every worker may hold (16 bytes each).
 HELD_ENTRIES = 4_000_000
 # The threshold is searched in steps of this size.
@@ -59,18 +59,17 @@ def _keys(text: str) -> Column:
 
 def _counted(rows: DataFrame, keys: list[str], context: str) -> DataFrame:
     """Per key and class: occurrences (``seen``) and the number of different contexts (``bad``, ``good``, ``shared``)."""
-    bit = F.expr(f"shiftleft(1L, cast(pmod({context}, 64) as int))")
-    nothing, toxic = F.lit(0).cast("long"), F.col("toxic") == 1
-    masks = [F.bit_or(F.when(toxic, bit).otherwise(nothing)).alias("bad_mask"), F.bit_or(F.when(toxic, nothing).otherwise(bit)).alias("good_mask")]
+    bit = F.expr(f"shiftleft(1L, cast({context} % {CONTEXT_BITS} + {CONTEXT_BITS} * toxic as int))")
     seen = [F.sum("toxic").alias("bad_seen"), F.sum(1 - F.col("toxic")).alias("good_seen")]
 
     def contexts(mask: Column, occurrences: Column) -> Column:
         bits = F.bit_count(mask)
-        return F.when(bits < FULL_MASK, F.least(occurrences, -64 * F.log(1 - bits / 64))).otherwise(occurrences).cast("double")
+        return F.when(bits < FULL_MASK, F.least(occurrences, -CONTEXT_BITS * F.log(1 - bits / CONTEXT_BITS))).otherwise(occurrences).cast("double")
 
-    both = F.col("bad_mask").bitwiseOR(F.col("good_mask")), F.col("bad_seen") + F.col("good_seen")
-    counts = [contexts(F.col(f"{c}_mask"), F.col(f"{c}_seen")).alias(c) for c in ("bad", "good")]
-    return rows.groupBy(*keys).agg(*masks, *seen).select(*keys, "bad_seen", "good_seen", *counts, contexts(*both).alias("shared"))
+    masks = {"bad": F.shiftrightunsigned("mask", CONTEXT_BITS), "good": F.col("mask").bitwiseAND(F.lit(2**CONTEXT_BITS - 1))}
+    counts = [contexts(mask, F.col(f"{c}_seen")).alias(c) for c, mask in masks.items()]
+    shared = contexts(masks["bad"].bitwiseOR(masks["good"]), F.col("bad_seen") + F.col("good_seen")).alias("shared")
+    return rows.groupBy(*keys).agg(F.bit_or(bit).alias("mask"), *seen).select(*keys, "bad_seen", "good_seen", *counts, shared)
 
 
 def _beyond(count: Column) -> Column:

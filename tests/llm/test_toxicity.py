@@ -44,10 +44,10 @@ class PlainModel:
 
     @staticmethod
     def _contexts(seen: Counter) -> float:
-        """The number of different contexts, estimated from 64 bits as long as they are not nearly full."""
+        """The number of different contexts, estimated from 32 bits as long as they are not nearly full."""
         number = lambda word: (xxhash.xxh64_intdigest(word.encode(), seed=42) + 2**63) % 2**64 - 2**63  # signed
-        bits = len({(number(c) % (2**32 - 1) + 1) % 64 if c else 0 for c in seen})
-        return min(seen.total(), -64 * math.log(1 - bits / 64)) if bits < 56 else seen.total()
+        bits = len({(number(c) % (2**32 - 1) + 1) % 32 if c else 0 for c in seen})
+        return min(seen.total(), -32 * math.log(1 - bits / 32)) if bits < 28 else seen.total()
 
     def _counts(self, tables: dict) -> tuple[dict, dict]:
         return {k: tuple(map(self._contexts, both)) for k, both in tables.items()}, {k: tuple(c.total() for c in both) for k, both in tables.items()}
