@@ -244,8 +244,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Places are in code points, ends exclusive.  Null and empty texts have no spans.
     """
 
+    model = field()  # fitted once; the tasks get its weights
+
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = field()
         for part in parts:
             rows = []
             for doc, text in zip(part["id"], part["text"], strict=True):
