@@ -25,7 +25,7 @@ END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 # What the words that a worker remembers may take.  Frequent words come early; once the
 # memory is full, other words are encoded each time.
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 96 << 20
 ENTRY_BYTES = 200  # of an entry beside its word and ids
 LONGEST_REMEMBERED = 64
 # Bytes of text that are looked up at once, and of ids after which finished pieces are handed on.
