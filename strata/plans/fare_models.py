@@ -16,6 +16,7 @@ from strata.models.pipelines import fit, score
 from strata.models.search import best_run, cross_validate, runs_frame, search
 from strata.operators.conform import to_silver
 from strata.operators.features import feature_rows, with_hash_split, with_random_split
+from strata.operators.zones import with_zone_history
 from strata.plans.workspace import Workspace, open_workspace
 from strata.session import run_suffix, use_utc
 from strata.sources.files import read_table
@@ -44,6 +45,14 @@ def feature_table_build(spark: SparkSession, tables: str) -> DataFrame:
     return spark.table(ws.table("trip_features"))
 
 
+def point_in_time_zone_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored feature table with what was known of each trip's pick-up zone when it began."""
+    ws = open_workspace(spark, "point_in_time_zone_features")
+    trips_once = to_silver(read_table(spark, tables, "trip_records").distinct(), with_id=True, keep=["puLocationId"])
+    refresh_managed_table(with_zone_history(trips_once), ws.table("trip_zone_features"))
+    return spark.table(ws.table("trip_zone_features"))
+
+
 def trip_split_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Feature rows with a split label that does not depend on partitioning."""
     return split_features(spark, tables)

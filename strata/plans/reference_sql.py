@@ -529,3 +529,39 @@ FROM (SELECT *, row_number() OVER () AS n FROM trip_deliveries) d
 LEFT JOIN model_versions c ON c.promoted AND c.registeredAt <= d.landedAt
 QUALIFY row_number() OVER (PARTITION BY n ORDER BY c.registeredAt DESC NULLS LAST, c.version DESC) = 1
 """
+
+_TRIPS_WITH_ZONES = silver_select("puLocationId, doLocationId", source="(SELECT DISTINCT * FROM trip_records)")
+
+OVERCHARGED_TRIPS = f"""
+WITH t AS (SELECT *, TRY_CAST(totalAmount AS DECIMAL(38,12)) AS exact FROM ({_TRIPS_WITH_ZONES})
+           WHERE exact > 0 AND puLocationId IS NOT NULL AND doLocationId IS NOT NULL),
+u AS (SELECT puLocationId, doLocationId, count(*) AS trips, median(exact) AS usual FROM t GROUP BY ALL HAVING count(*) >= 20),
+s AS (SELECT u.*, (SELECT median(abs(t.exact - u.usual)) FROM t
+                   WHERE t.puLocationId = u.puLocationId AND t.doLocationId = u.doLocationId) AS spread FROM u)
+SELECT Id, puLocationId, doLocationId, totalAmount, trips, CAST(usual AS DOUBLE), CAST(spread AS DOUBLE)
+FROM t JOIN s USING (puLocationId, doLocationId) WHERE exact > usual + 6 * greatest(spread, 1.00)
+"""
+
+PUBLIC_ZONE_FLOWS = f"""
+WITH t AS (SELECT CAST(tpepPickupDateTime AS DATE) AS day, CAST(date_trunc('month', tpepPickupDateTime) AS DATE) AS month,
+             puLocationId AS pu, doLocationId AS dof FROM ({_TRIPS_WITH_ZONES})),
+a AS (SELECT *, count(*) OVER (PARTITION BY day, pu, dof) AS n1 FROM t),
+b AS (SELECT *, count(*) FILTER (n1 < 10) OVER (PARTITION BY month, pu, dof) AS n2 FROM a),
+c AS (SELECT *, count(*) FILTER (n1 < 10 AND n2 < 10) OVER (PARTITION BY month, pu) AS n3 FROM b)
+SELECT DISTINCT 1, day, pu, dof, n1 FROM c WHERE n1 >= 10
+UNION ALL SELECT DISTINCT 2, month, pu, dof, n2 FROM c WHERE n1 < 10 AND n2 >= 10
+UNION ALL SELECT DISTINCT 3, month, pu, NULL, n3 FROM c WHERE n1 < 10 AND n2 < 10 AND n3 >= 10
+"""
+
+# Every trip is compared with all trips of its pick-up zone.
+ZONE_HISTORY_FEATURES = f"""
+WITH t AS (SELECT *, row_number() OVER () AS n FROM ({_TRIPS_WITH_ZONES})),
+k AS (SELECT *, TRY_CAST(tripDistance AS DECIMAL(28,10)) AS d, TRY_CAST(totalAmount AS DECIMAL(28,10)) AS a
+      FROM t WHERE tpepDropoffDateTime >= tpepPickupDateTime)
+SELECT t.Id, any_value(t.vendorID), any_value(t.tripDistance), any_value(t.passengerCount),
+  CAST(hour(any_value(t.tpepPickupDateTime)) AS INTEGER), any_value(t.totalAmount),
+  count(k.n), CAST(sum(k.d) AS DOUBLE) / count(k.d), CAST(sum(k.a) AS DOUBLE) / count(k.a)
+FROM t LEFT JOIN k ON k.puLocationId = t.puLocationId AND k.tpepDropoffDateTime < t.tpepPickupDateTime
+  AND k.tpepDropoffDateTime >= t.tpepPickupDateTime - INTERVAL 7 DAY
+GROUP BY t.n, t.Id
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions import try_cast
 from strata.functions.amounts import EXACT_SUM_TYPE, finite_decimal_sum
 from strata.functions.parsing import parse_double
-from strata.operators import approx, demand, quality, totals
+from strata.operators import approx, demand, quality, totals, zones
 from strata.operators.conform import card_trips as select_card_trips
 from strata.operators.conform import silver_columns, split_quarantine, to_silver, to_silver_us_times
 from strata.plans.workspace import open_workspace
@@ -224,3 +224,13 @@ def zone_demand_forecast(spark: SparkSession, tables: str, history_start: str =
 def double_charged_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs of card trips that look like one ride charged twice under different ids."""
     return quality.double_charges(to_silver(_landing(spark, tables).distinct(), with_id=True, keep=["puLocationId"]))
+
+
+def overcharged_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips that cost far more than others between the same two zones, to check them for overcharging."""
+    return zones.overcharged(to_silver(_landing(spark, tables).distinct(), with_id=True, keep=["puLocationId", "doLocationId"]))
+
+
+def public_zone_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Trip counts between zones as finely as can be published with no count below ten."""
+    return zones.publishable_flows(to_silver(_landing(spark, tables).distinct(), keep=["puLocationId", "doLocationId"]))

@@ -69,6 +69,9 @@ CASES = [
     (reports.peak_trips_in_progress, sql.PEAK_TRIPS_IN_PROGRESS),
     (reports.double_charged_trips, sql.DOUBLE_CHARGES),
     (registry.champion_at_landing, sql.CHAMPIONS_AT_LANDING),
+    (reports.overcharged_trips, sql.OVERCHARGED_TRIPS),
+    (reports.public_zone_flows, sql.PUBLIC_ZONE_FLOWS),
+    (fare_models.point_in_time_zone_features, sql.ZONE_HISTORY_FEATURES),
 ]
 
 
