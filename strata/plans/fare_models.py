@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import trips
-from strata.functions.splits import TEST
+from strata.functions.splits import TEST, TRAIN, VALIDATE
 from strata.models import least_squares
 from strata.models.champion import head_to_head, load_model, newest_promoted, resolve, should_promote
 from strata.models.evaluate import errors_by
+from strata.models.intervals import save_with_ranges, score_with_ranges
 from strata.models.pipelines import fit, score
 from strata.models.search import best_run, cross_validate, runs_frame, search
 from strata.operators.conform import to_silver
@@ -24,6 +25,7 @@ from strata.sources.tables import refresh_managed_table, table_exists
 
 # Time after which a training run starts no further candidate.
 TRAINING_SECONDS = 15 * 60
+BOOSTED_PARAMS = {"maxIter": 15, "maxDepth": 5, "seed": 42}
 REGISTRY_SCHEMA = "version bigint, modelPath string, candidate string, r2 double, promoted boolean"
 
 
@@ -110,7 +112,20 @@ def random_forest_fare_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def boosted_fare_model(spark: SparkSession, tables: str) -> DataFrame:
     """Gradient-boosted regression trees scored on the test rows."""
-    return _fit_and_score_test(spark, tables, "gradient_boosted_trees", {"maxIter": 15, "maxDepth": 5, "seed": 42})
+    return _fit_and_score_test(spark, tables, "gradient_boosted_trees", BOOSTED_PARAMS)
+
+
+def fare_prediction_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """Every test row with a predicted total and the range that holds the true one nine times in ten.
+
+    The boosted model is fitted on train rows and its ranges are set on validate rows.
+    """
+    ws = open_workspace(spark, "fare_prediction_intervals")
+    labelled = split_features(spark, tables)
+    model = fit(labelled.where(F.col("Split") == F.lit(TRAIN)), "gradient_boosted_trees", BOOSTED_PARAMS)
+    save_with_ranges(model, labelled.where(F.col("Split") == F.lit(VALIDATE)), ws.path("ranged_model"))
+    test_rows = labelled.where(F.col("Split") == F.lit(TEST)).select(*trips.FEATURE_COLUMNS)
+    return score_with_ranges(spark, ws.path("ranged_model"), test_rows)
 
 
 def model_search(spark: SparkSession, tables: str) -> DataFrame:
