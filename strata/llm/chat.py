@@ -22,12 +22,14 @@ from tokenizers import Tokenizer
 CONTROLS = ("<|turn|>", "<|text|>", "<|end|>")
 VOCABULARY = "byte_bpe_50k.json"
 TRAINED_ROLE = "assistant"
-# Longer texts are encoded in pieces of this many characters.
-CHARS_AT_ONCE = 1 << 16
+# Longer texts are encoded in pieces of about this many characters.  They end where white
+# space follows a word: no token reaches across, so the ids are those of the whole text.
+CHARS_AT_ONCE = 1 << 15
 
 _CONTROL = "(?:" + "|".join(re.escape(c) for c in CONTROLS) + ")"
 _TO_ESCAPE = re.compile(rf"(?<!\\)(\\*)({_CONTROL})")
 _ESCAPED = re.compile(rf"(?<!\\)((?:\\\\)*)\\({_CONTROL})")
+_PIECE = re.compile(rf".{{{CHARS_AT_ONCE}}}.*?\S(?=[ \n])|.+", re.S)
 
 
 def escape(text: str) -> str:
@@ -52,8 +54,8 @@ class ChatTemplate:
 
     def _encode(self, content: str) -> list[int]:
         safe = escape(content)
-        parts = [safe[i : i + CHARS_AT_ONCE] for i in range(0, len(safe), CHARS_AT_ONCE)]
-        return [i for e in self._tokenizer.encode_batch(parts, add_special_tokens=False) for i in e.ids]
+        pieces = self._tokenizer.encode_batch(_PIECE.findall(safe), add_special_tokens=False)
+        return [i for e in pieces for i in e.ids]
 
     def format(self, role: str | None, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a turn, and the mask of those that count for the loss."""

@@ -44,7 +44,7 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-SPACE_TAGS = frozenset(("br", "wbr", "img", "input"))
+SPACE_TAGS = frozenset(("br", "img", "input"))
 FRAME_TAGS = frozenset("nav aside footer form menu dialog".split())
 # Words in class, id and role attributes that name what surrounds an article.
 FRAME_WORDS = frozenset(
@@ -56,6 +56,12 @@ FRAME_WORDS = frozenset(
 # Before a frame word, these say what a page has ("has-sidebar") or whose header it is ("entry-header").
 STATE_WORDS = frozenset("has with no without hide".split())
 OWNER_WORDS = frozenset("article content entry post story".split())
+# A frame word names the element if it comes last ("page-footer") or only these follow ("cookie-bar").
+# Otherwise it tells what a text is about ("search-results-analysis"), and the other features decide.
+HOLDER_WORDS = frozenset(
+    "area bar block body bottom box button buttons container content count desktop feed form group icons inner item items left link links list "
+    "mobile module overlay panel posts row right section slot text thread title top unit wrap wrapper zone".split()
+)
 ARTICLE_WORDS = frozenset("article articlebody main maincontent postcontent entrycontent articlecontent storybody".split())
 
 _MARKUP = re.compile(
@@ -106,7 +112,9 @@ class Block:
 def _names_frame(name: str) -> bool:
     """Whether a class, id or role names what surrounds an article."""
     parts = re.split("[_-]+", name)
-    found = FRAME_WORDS.intersection(parts)
+    while len(parts) > 1 and (parts[-1] in HOLDER_WORDS or parts[-1].isdigit()):
+        parts.pop()
+    found = FRAME_WORDS.intersection(parts) if parts[-1] in FRAME_WORDS else None
     return bool(found) and STATE_WORDS.isdisjoint(parts[:-1]) and (found != {"header"} or OWNER_WORDS.isdisjoint(parts))
 
 

@@ -40,6 +40,15 @@ def test_a_formatted_turn_reads_back(role, text):
     assert chat.unescape(template.decode(ids[mask])) == text
 
 
+@pytest.mark.parametrize("words", [["plain ", "words\n", "it's ", " \n\n ", "x1é ", "\u00a0", "\x1c "], ["unbroken"]])
+def test_long_texts_have_the_ids_of_the_whole_text(words):
+    path = os.path.join(TOKENIZERS, chat.VOCABULARY)
+    text = "".join(random.Random(7).choices(words, k=150_000 // len(words[0])))
+    ids, _ = chat.chat_template(path).format("user", text)
+    assert len(text) > 100_000
+    assert ids.tolist()[-1 - len(whole := Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids) : -1] == whole
+
+
 def test_conversations_with_nulls_and_repeated_turns(spark):
     rows = [(1, 2, "assistant", "b"), (1, 1, "user", "a"), (2, 0, None, None), (3, 5, "assistant", None), (3, 5, "assistant", None)]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
@@ -132,6 +141,14 @@ def test_an_element_that_holds_the_article_is_no_frame(wrapper, inner):
     assert html_text.main_text(page, html_text.trained_tree()) == f"The river rises over the bridge\n{story.strip()}"
 
 
+@pytest.mark.parametrize("name, kept", [("search-results-analysis", True), ("post-share-story", True), ("comment-list-2", False), ("cookie-bar", False)])
+def test_a_name_that_only_mentions_a_frame_word_drops_no_text(name, kept):
+    story = "The votes were counted twice and super<wbr>califragilistic turnout was found. " * 4
+    page = f"<article><h1>Result</h1><p>{story}</p><div class='{name}'><p>Here is what it means for the town.</p></div></article>"
+    expected = "Result\n" + story.replace("<wbr>", "").strip() + "\nHere is what it means for the town." * kept
+    assert html_text.main_text(page, html_text.trained_tree()) == expected
+
+
 def test_long_comments_and_teasers_stay_out():
     words = "many words that a reader wrote below the story about the bridge and the river " * 9
     page = f'<main><p>{words[:200]}</p></main><div id="comments"><article><p>{words}</p></article></div><aside><article>{words}</article></aside>'
