@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.sizes import broadcast_if_small
 from strata.sources.files import read_table
 
 # Absolute discount taken from every count and given to the level below.
@@ -34,6 +33,8 @@ HELD_OUT_FOLDS = 5
 CONTEXT_BITS, FULL_MASK = 32, 28
 # Entries of a model that every worker may hold (16 bytes each).
 HELD_ENTRIES = 4_000_000
+# Labels that every executor may hold (some 60 bytes each).
+HELD_LABELS = 5_000_000
 # The threshold is searched in steps of this size.
 STEP = 0.05
 
@@ -160,13 +161,15 @@ def _excess_in_tasks(docs: DataFrame, entries: DataFrame, default: float, text_c
             sizes, excess = pa.compute.list_value_length(words).to_numpy(zero_copy_only=False), np.full(len(words), np.nan)
             flat, stops = words.flatten().to_numpy(), np.cumsum(sizes)
             for i in np.flatnonzero(sizes):
-                own = flat[stops[i] - sizes[i] : stops[i]]
+                own = flat[stops[i] - sizes[i] : stops[i]] + np.int64(2**31)
                 ratio = found(np.append(0, own[:-1]) << 32 | own, found(own, default))
                 starts = np.arange(0, max(sizes[i] // PASSAGE_WORDS, 1)) * PASSAGE_WORDS
                 excess[i] = (np.add.reduceat(ratio, starts) / np.diff(np.append(starts, sizes[i]))).max()
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(excess, from_pandas=True)], names=schema.names)
 
-    return docs.select(*kept, _keys(text_col).alias("_words")).mapInArrow(score, schema)
+    # Moved into the range of an int, the keys take half the memory on their way.
+    words = F.transform(_keys(text_col), lambda w: (w - F.lit(2**31)).cast("int"))
+    return docs.select(*kept, words.alias("_words")).mapInArrow(score, schema)
 
 
 def _excess_by_joins(docs: DataFrame, entries: DataFrame, default: float, text_col: str) -> DataFrame:
@@ -199,10 +202,23 @@ def fold(id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % HELD_OUT_FOLDS
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, toxic`` for every document and label with the same ``doc_id``.
+
+    The texts are read several times and are by far the larger side, so the labels go to
+    them.  Only more than ``HELD_LABELS`` are joined by a shuffle, and the result is stored
+    so that the texts move once.
+    """
+    stored = labels.checkpoint()
+    if stored.count() <= HELD_LABELS:
+        return docs.join(F.broadcast(stored), "doc_id").select("text", "toxic")
+    return docs.join(stored, "doc_id").select("text", "toxic").checkpoint()
+
+
 def model_from_tables(spark: SparkSession, docs: DataFrame, tables: str) -> ToxicityModel | None:
     """The model learned from the labelled rows of ``docs`` outside the held-out fold."""
     labels = read_table(spark, tables, "labels").select("doc_id", "toxic").filter(fold() != 0)
-    return fit_toxicity(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
+    return fit_toxicity(with_labels(docs, labels))
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
