@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from strata.llm import toxicity
 from strata.llm.toxicity import DISCOUNT, PASSAGE_WORDS
@@ -97,3 +98,26 @@ def test_word_order_matters_and_odd_rows_have_scores(spark, fitted):
     phrase = scores[0]["score"]
     assert phrase >= 0.5 > scores[1]["score"] > 0
     assert [tuple(r) for r in scores[2:]] == [(3, 0.0), (3, phrase), (None, phrase), (2**60 + 1, 0.0)]
+
+
+@pytest.mark.parametrize("held", [10**9, 0])
+def test_labels_meet_their_texts(spark, monkeypatch, held):
+    monkeypatch.setattr(toxicity, "HELD_LABELS", held)  # 0: joined by a shuffle
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0), (4, 1), (None, 1)], "doc_id long, toxic int")
+    found = toxicity.with_labels(docs, labels).collect()
+    assert sorted(map(tuple, found)) == [("a", 1), ("b", 1), ("c", 0), ("c", 0)]
+
+
+def test_labels_beyond_a_million_do_not_shuffle_texts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # texts too large to broadcast
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    labels = spark.range(1_100_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    try:
+        joined = toxicity.with_labels(docs, labels)
+        assert joined.count() == 100
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
