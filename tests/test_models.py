@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.splits import TEST
-from strata.models import least_squares
+from strata.models import least_squares, pipelines
 from strata.models.champion import ChampionUnavailable, head_to_head, load_model, should_promote
 from strata.models.evaluate import errors_by, r2_by
 from strata.models.pipelines import fit, score
@@ -162,3 +162,11 @@ def test_head_to_head_scores_both_models_on_same_rows(spark, labelled):
     ra, rb = head_to_head(a, b, test)
     assert math.isclose(ra, r2_by(score(a, test), ["Split"]).first().r2, abs_tol=1e-9)
     assert math.isclose(rb, r2_by(score(b, test), ["Split"]).first().r2, abs_tol=1e-9)
+
+
+def test_large_inputs_are_dealt_out_to_more_tasks(labelled, monkeypatch):
+    rows = labelled.where(PLAUSIBLE).coalesce(1)
+    monkeypatch.setattr(pipelines, "ROWS_PER_TASK", 1000)
+    sizes = pipelines.assemble(pipelines.fit_preprocessing(rows), rows).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == rows.count()
+    assert max(r["count"] for r in sizes) <= 1001
