@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from strata.plans import trip_store
 from strata.plans.deliveries import append_files, bronze_rows, bronze_with_deliveries
 from strata.plans.trip_store import TripStore
 from strata.plans.workspace import open_workspace
@@ -124,3 +125,48 @@ def test_stopped_merge_changes_nothing_and_can_be_repeated(spark, monkeypatch, s
     assert _snapshot(stopped) == before
     stopped.merge(deliveries, "batch")
     assert _snapshot(stopped) == _snapshot(whole) != before
+
+
+def test_merge_shuffles_no_trip_that_stays_as_it_is(spark, monkeypatch):
+    extract, deliveries = _inputs(spark)
+    store = TripStore(spark, open_workspace(spark, "merge_in_place"), grains=())
+    store.load_extract(extract)
+    plans, write = [], TripStore._write_silver
+
+    def noted(self, rows, folder):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(self, rows, folder)
+
+    monkeypatch.setattr(TripStore, "_write_silver", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        store.merge(deliveries)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0] and "ShuffledHashJoin" not in plans[0]
+
+
+def test_limits_of_the_store_change_no_row(spark, monkeypatch):
+    some_days = F.col("tpepPickupDateTime").like("2024-02-0%") | F.col("tpepPickupDateTime").isNull()
+    extract, deliveries = (rows.where(some_days) for rows in _inputs(spark))
+
+    def merged(name):
+        store = TripStore(spark, open_workspace(spark, name))
+        store.load_extract(extract)
+        store.merge(deliveries)
+        return _snapshot(store)
+
+    expected = merged("merge_below_limit")
+    monkeypatch.setattr(trip_store, "HELD_IDS", 0)
+    monkeypatch.setattr(trip_store, "FILES_PER_DAY", 0)
+    assert merged("merge_above_limit") == expected
+
+
+def test_rows_are_found_by_their_places(spark):
+    rows = spark.range(5000).selectExpr("id % 2 as file", "id div 2 as row")
+    wanted = {(0, 0), (0, 63), (0, 64), (1, 1023), (1, 1024), (1, 2499)}
+    places = spark.createDataFrame(sorted(wanted), "file long, row long")
+    assert {tuple(r) for r in trip_store.at_places(rows, places).collect()} == wanted
+    others = [tuple(r) for r in trip_store.at_places(rows, places, inside=False).collect()]
+    assert len(others) == 5000 - len(wanted) and not wanted & set(others)
