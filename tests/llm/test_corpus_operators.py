@@ -90,6 +90,21 @@ def test_no_similar_line_of_a_crowded_bucket_is_missed(spark):
     assert kept == set(range(400))
 
 
+def test_lines_with_a_phrase_in_common_are_hardly_ever_compared(spark):
+    rng = np.random.default_rng(5)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    rows = [(i, "with many thanks to all our readers " + "".join(rng.choice(letters, 110))) for i in range(1000)]
+    pairs = lines.candidate_pairs(lines.band_keys(spark.createDataFrame(rows, "key long, line string")))
+    assert pairs.count() < 300
+
+
+def test_lone_lines_and_copies_leave_their_buckets(spark):
+    rows = [(1, 10), (2, 10), (2, 10), (3, 11), (3, 11), (4, 12), (5, -13), (6, -13), (7, -13), (5, -13)]
+    bands = spark.createDataFrame(rows, "key long, band long")
+    found = sorted((r["key"], r["band"]) for r in lines.shared_buckets(bands).collect())
+    assert found == [(1, 10), (2, 10), (5, -13), (6, -13), (7, -13)]
+
+
 def test_repetitive_lines_of_any_length_are_similar(spark):
     texts = ["-" * 60, "-" * 120, "buy one, get one! " * 4, "buy one, get one! " * 6]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
