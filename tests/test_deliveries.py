@@ -163,6 +163,18 @@ def test_limits_of_the_store_change_no_row(spark, monkeypatch):
     assert merged("merge_above_limit") == expected
 
 
+def test_only_days_of_many_small_files_are_gathered(spark, monkeypatch):
+    extract = _inputs(spark)[0].where(F.col("tpepPickupDateTime").like("2024-02-0%") | F.col("tpepPickupDateTime").isNull())
+    store = TripStore(spark, open_workspace(spark, "merge_large_days"), grains=())
+    store.load_extract(extract)
+    days = list(_folders(store))
+    assert days and store._scattered(days) == []
+    monkeypatch.setattr(trip_store, "FILES_PER_DAY", 0)
+    assert sorted(store._scattered(days)) == sorted(days)
+    monkeypatch.setattr(trip_store, "SMALL_FILE", 1)
+    assert store._scattered(days) == []
+
+
 def test_rows_are_found_by_their_places(spark):
     rows = spark.range(5000).selectExpr("id % 2 as file", "id div 2 as row")
     wanted = {(0, 0), (0, 63), (0, 64), (1, 1023), (1, 1024), (1, 2499)}
