@@ -163,6 +163,26 @@ def test_limits_of_the_store_change_no_row(spark, monkeypatch):
     assert merged("merge_above_limit") == expected
 
 
+def test_large_days_stay_and_lose_only_their_replaced_rows(spark, monkeypatch):
+    extract, deliveries = _inputs(spark)
+    some_days = F.col("tpepPickupDateTime").like("2024-02-0%") | F.col("tpepPickupDateTime").isNull()
+    extract, deliveries = extract.where(some_days), deliveries.where(some_days)
+    halves = [deliveries.where(F.abs(F.hash("fileName")) % 2 == i) for i in (0, 1)]
+
+    def merged(name):
+        store = TripStore(spark, open_workspace(spark, name))
+        store.load_extract(extract)
+        first = {(r["day"], r["folder"]) for r in store.committed().where("dataset = 'silver'").collect()}
+        for half in [*halves, deliveries]:
+            store.merge(half)
+        kept = {(r["day"], r["folder"]) for r in store.committed().where("dataset = 'silver'").collect()}
+        return _snapshot(store), first <= kept
+
+    expected, _ = merged("merge_small_days")
+    monkeypatch.setattr(trip_store, "SMALL_DAY", 0)  # as if every day were large
+    assert merged("merge_marked_days") == (expected, True)
+
+
 def test_only_days_of_many_small_files_are_gathered(spark, monkeypatch):
     extract = _inputs(spark)[0].where(F.col("tpepPickupDateTime").like("2024-02-0%") | F.col("tpepPickupDateTime").isNull())
     store = TripStore(spark, open_workspace(spark, "merge_large_days"), grains=())
