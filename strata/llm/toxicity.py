@@ -31,8 +31,9 @@ PASSAGE_WORDS = 4
 HELD_OUT_FOLDS = 5
 # Contexts are counted in 32 bits per class.  Nearly full masks tell no more, and occurrences count instead.
 CONTEXT_BITS, FULL_MASK = 32, 28
-# Entries of a model that every worker may hold (16 bytes each).
-HELD_ENTRIES = 4_000_000
+# Entries of a model that every worker may hold (16 bytes each, 256 MB in all).  A larger model is joined with
+# every word of every text, which takes several times as much disk as the texts.
+HELD_ENTRIES = 16_000_000
 # Labels that every executor may hold (some 60 bytes each).
 HELD_LABELS = 5_000_000
 # The threshold is searched in steps of this size.

@@ -121,3 +121,11 @@ def test_labels_beyond_a_million_do_not_shuffle_texts(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_models_of_millions_of_entries_do_not_shuffle_texts(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    entries = spark.range(4_100_000).select(F.col("id").alias("key"), F.lit(0.5).alias("ratio"))
+    scored = toxicity._excess(docs, entries, 0.25, "text")
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in scored.collect()] == [(1, 0.25)]
